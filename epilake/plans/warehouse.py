@@ -87,8 +87,10 @@ class Warehouse:
         """
         path = self.version_path(layer, table, run_id)
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = (prepare(out) if prepare is not None else out).write.mode("overwrite")
+        # Observe after the layout step: a range repartition samples its input in a
+        # separate job, which would otherwise count the rows twice.
+        laid_out = prepare(df) if prepare is not None else df
+        writer = laid_out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         per_file = getattr(prepare, "max_records_per_file", None)
         if per_file:
             writer = writer.option("maxRecordsPerFile", per_file)
