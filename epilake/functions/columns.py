@@ -27,7 +27,7 @@ _DEC = "decimal(38,0)"
 
 # Date text accepted by the report panels: yyyy-MM-dd or yyyy/MM/dd, with the same
 # separator twice, optionally followed by a space and a time of day.
-_DATE_TEXT = r"^(\d{4})([-/])(\d{2})\2(\d{2})( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+_DATE_TEXT = r"^\d{4}([-/])\d{2}\1\d{2}( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
 _SERIAL_TEXT = r"^\d+$"
 # A plain decimal number: optional sign, digits with at most one point.
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
@@ -84,6 +84,17 @@ def bound_dates(d: Column | str, lo: _dt.date | None = STUDY_START,
     return F.when(cond, d)
 
 
+def parse_report_date(t: Column | str) -> Column:
+    """Unbounded report day of already-trimmed text (see :func:`report_date`)."""
+    t = col_(t)
+    ymd = F.try_to_date(F.translate(F.substring(t, 1, 10), "/", "-"), "yyyy-MM-dd")
+    serial = t.try_cast("int")
+    return (
+        F.when(t.rlike(_DATE_TEXT), ymd)
+        .when(t.rlike(_SERIAL_TEXT) & (serial <= F.lit(2_900_000)), serial_to_date(serial))
+    )
+
+
 def report_date(c: Column | str, lo: _dt.date | None = STUDY_START,
                 hi: _dt.date | None = STUDY_END) -> Column:
     """Parse a report-date text into a date.
@@ -91,16 +102,24 @@ def report_date(c: Column | str, lo: _dt.date | None = STUDY_START,
     After trimming spaces: ``yyyy-MM-dd`` or ``yyyy/MM/dd`` text, optionally followed by
     a time of day, gives that calendar day (impossible days give NULL); all-digit text is
     a spreadsheet day serial; anything else is NULL.  Days outside ``[lo, hi]`` are NULL.
+    For whole tables prefer :func:`with_report_date`, which parses each value once.
     """
-    t = F.trim(col_(c))
-    ymd = F.concat_ws("-", F.regexp_extract(t, _DATE_TEXT, 1), F.regexp_extract(t, _DATE_TEXT, 3),
-                      F.regexp_extract(t, _DATE_TEXT, 4))
-    serial = t.try_cast("int")
-    parsed = (
-        F.when(t.rlike(_DATE_TEXT), F.try_to_date(ymd, "yyyy-MM-dd"))
-        .when(t.rlike(_SERIAL_TEXT) & (serial <= F.lit(2_900_000)), serial_to_date(serial))
-    )
-    return bound_dates(parsed, lo, hi)
+    return bound_dates(parse_report_date(F.trim(col_(c))), lo, hi)
+
+
+def with_report_date(df, src: str, out: str, lo: _dt.date | None = STUDY_START,
+                     hi: _dt.date | None = STUDY_END):
+    """Add column ``out``: the report day parsed from text column ``src``.
+
+    Written as successive projections (trim, parse, bound) so that each step's result is
+    computed once per row and then referenced, instead of the optimiser repeating the
+    parse inside every expression that uses it.
+    """
+    t, p = f"{out}__text", f"{out}__parsed"
+    return (df.withColumn(t, F.trim(F.col(src)))
+            .withColumn(p, parse_report_date(t))
+            .withColumn(out, bound_dates(p, lo, hi))
+            .drop(t, p))
 
 
 def plain_number(c: Column | str) -> Column:

@@ -24,9 +24,9 @@ from epilake.functions.columns import (
     normalize_code,
     normalize_text,
     plain_number,
-    report_date,
     run_clock,
     whole_count,
+    with_report_date,
 )
 
 KEY = ["iso_code", "date"]
@@ -88,14 +88,22 @@ def panel_keys(raw: DataFrame, lo: _dt.date | None = STUDY_START,
     ``reason`` is NULL for rows the silver build keeps, else the first that applies of
     ``missing_code``, ``aggregate_code`` and ``bad_date``.
     """
-    code = normalize_code("iso_code")
-    day = report_date("date", lo, hi)
+    keyed = with_report_date(raw.withColumn("_code", normalize_code("iso_code")), "date", "_day",
+                             lo, hi)
     reason = (
-        F.when(code.isNull(), F.lit("missing_code"))
-        .when(is_aggregate_code(code), F.lit("aggregate_code"))
-        .when(day.isNull(), F.lit("bad_date"))
+        F.when(F.col("_code").isNull(), F.lit("missing_code"))
+        .when(is_aggregate_code("_code"), F.lit("aggregate_code"))
+        .when(F.col("_day").isNull(), F.lit("bad_date"))
     )
-    return raw.withColumns({"_code": code, "_day": day, "_reason": reason})
+    return keyed.withColumn("_reason", reason)
+
+
+def _keyed_rows(raw: DataFrame, columns, lo, hi) -> DataFrame:
+    """Normalised key, validity flag and typed values of every raw row (nothing dropped yet)."""
+    return panel_keys(raw, lo, hi).select(
+        F.col("_code").alias("iso_code"), F.col("_day").alias("date"),
+        F.col("_reason").isNull().alias("_valid"),
+        *[_typed(kind, src).alias(out) for out, kind, src in columns])
 
 
 def filter_valid_keys(raw: DataFrame, lo: _dt.date | None = STUDY_START,
@@ -112,12 +120,16 @@ def clean_panel(raw: DataFrame, columns: list[tuple[str, str, str]], now: _dt.da
     """Clean one daily panel to one row per ``(iso_code, date)``.
 
     Repeated rows collapse; where a key's rows still differ, each column takes its
-    maximum (text in code point order), NULLs ignored.
+    maximum (text in code point order), NULLs ignored.  Validity depends only on the
+    key, so rejected rows are grouped under their own keys and those groups are dropped
+    after the aggregation; filtering on the aggregated flag keeps the optimiser from
+    copying the date parsing into a pushed-down filter.
     """
-    rows = filter_valid_keys(raw, lo, hi).select(
-        *KEY, *[_typed(kind, src).alias(out) for out, kind, src in columns])
     names = [out for out, _, _ in columns]
-    return (rows.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in names])
+    rows = _keyed_rows(raw, columns, lo, hi)
+    return (rows.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in names],
+                                   F.max("_valid").alias("_valid"))
+            .where(F.col("_valid"))
             .select(*KEY, *names, run_clock(now).alias("_ingested_at")))
 
 
@@ -224,5 +236,6 @@ def rejected_rows(raw: DataFrame, table_name: str, lo: _dt.date | None = STUDY_S
 def duplicate_keys(raw: DataFrame, lo: _dt.date | None = STUDY_START,
                    hi: _dt.date | None = STUDY_END) -> DataFrame:
     """Panel keys kept by the silver filters that occur more than once, with their counts."""
-    return (filter_valid_keys(raw, lo, hi).groupBy(*KEY).agg(F.count(F.lit(1)).alias("cnt"))
-            .where(F.col("cnt") > 1))
+    return (_keyed_rows(raw, [], lo, hi).groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("cnt"), F.max("_valid").alias("_valid"))
+            .where(F.col("_valid") & (F.col("cnt") > 1)).select(*KEY, "cnt"))

@@ -3,7 +3,9 @@
 A job opens the raw tables of ``raw_dir``, declares its plan through :class:`Layers`
 and the operators, and returns the result DataFrame without collecting it.  Jobs whose
 purpose is to (re)write a table write it as a new committed version in the warehouse
-under the session's shared folder and return the table read back.
+under the session's shared folder and return the table read back.  Dashboard and
+monitoring jobs read the stored silver and gold tables (see
+:mod:`epilake.plans.serving`), which are rebuilt only when the raw inputs change.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from epilake.operators import analytics as A
 from epilake.operators import policy, profiling, quality, silver
 from epilake.plans.pipeline import Layers
 from epilake.plans.refresh import clustered, refresh_all_layers, resume_refresh
+from epilake.plans.serving import served_layers
 from epilake.plans.warehouse import Warehouse, default_root, new_run_id
 from epilake.sources import tables as T
 
@@ -95,28 +98,28 @@ def clustered_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The thirteen-column trend view, published for SQL users as ``v_trend_country``."""
-    df = Layers(spark, raw_dir).trend
+    df = served_layers(spark, raw_dir).trend
     df.createOrReplaceTempView("v_trend_country")
     return df
 
 
 def country_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each location's most recent fact row, published as ``v_country_latest``."""
-    df = Layers(spark, raw_dir).latest
+    df = served_layers(spark, raw_dir).latest
     df.createOrReplaceTempView("v_country_latest")
     return df
 
 
 def country_latest_vaccinated(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each location's row at its last people-vaccinated report."""
-    df = Layers(spark, raw_dir).latest_vaccinated
+    df = served_layers(spark, raw_dir).latest_vaccinated
     df.createOrReplaceTempView("v_country_latest_vaccinated")
     return df
 
 
 def country_enriched(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Country dimension joined with the feed metadata, published as ``v_dim_country_enriched``."""
-    df = Layers(spark, raw_dir).enriched
+    df = served_layers(spark, raw_dir).enriched
     df.createOrReplaceTempView("v_dim_country_enriched")
     return df
 
@@ -134,127 +137,127 @@ def resume(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Dashboard ------------------------------------------------------------------------------
 
 def latest_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return A.latest_report_date(Layers(spark, raw_dir).fact)
+    return A.latest_report_date(served_layers(spark, raw_dir).fact)
 
 
 def regions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return A.list_regions(Layers(spark, raw_dir).enriched)
+    return A.list_regions(served_layers(spark, raw_dir).enriched)
 
 
 def countries(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return A.list_countries(Layers(spark, raw_dir).trend)
+    return A.list_countries(served_layers(spark, raw_dir).trend)
 
 
 def overview(spark: SparkSession, raw_dir: str, region: str | None = None) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.overview_kpis(L.fact, L.enriched, region)
 
 
 def top_countries(spark: SparkSession, raw_dir: str, region: str | None = None,
                   k: int = 50) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.top_snapshot(L.latest_vaccinated, L.enriched, region, k)
 
 
 def cases_ranking(spark: SparkSession, raw_dir: str, region: str | None = None,
                   k: int = 10) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.rank_cases(L.fact, L.enriched, region, k)
 
 
 def mortality_ranking(spark: SparkSession, raw_dir: str, region: str | None = None,
                       k: int = 10) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.rank_mortality(L.fact, L.enriched, region, k)
 
 
 def incidence_ranking(spark: SparkSession, raw_dir: str, region: str | None = None,
                       k: int = 10) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.rank_incidence(L.fact, L.enriched, region, k)
 
 
 def trends(spark: SparkSession, raw_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
-    return A.country_trends(Layers(spark, raw_dir).trend, codes)
+    return A.country_trends(served_layers(spark, raw_dir).trend, codes)
 
 
 def profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.country_profile(L.latest_vaccinated, L.enriched)
 
 
 def members(spark: SparkSession, raw_dir: str, prefix: str = A.DEFAULT_PREFIX,
             continents: Sequence[str] = A.AMERICAS_CONTINENTS) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.region_members(L.enriched, L.fact, prefix, continents)
 
 
 def region_overview(spark: SparkSession, raw_dir: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.region_kpis(L.fact, A.region_members(L.enriched, L.fact, prefix))
 
 
 def trend_comparison(spark: SparkSession, raw_dir: str, names: Sequence[str] | None = None,
                      prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.compare_trends(L.trend, A.region_members(L.enriched, L.fact, prefix), names)
 
 
 def vaccination_infection(spark: SparkSession, raw_dir: str,
                           prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.vaccination_vs_infection(L.latest_vaccinated, L.enriched, prefix)
 
 
 def coverage(spark: SparkSession, raw_dir: str, name: str | None = None,
              prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.coverage_series(L.fact, A.region_members(L.enriched, L.fact, prefix), name)
 
 
 def subregions(spark: SparkSession, raw_dir: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return A.compare_subregions(L.fact, L.latest_vaccinated, L.enriched, prefix)
 
 
 def pivot_trends(spark: SparkSession, raw_dir: str, measure: str = "new_cases_7d",
                  codes: Sequence[str] | None = None) -> DataFrame:
-    return A.pivot_series(Layers(spark, raw_dir).trend, measure, codes=codes)
+    return A.pivot_series(served_layers(spark, raw_dir).trend, measure, codes=codes)
 
 
 # Monitoring -----------------------------------------------------------------------------
 
 def continent_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.continent_daily_totals(Layers(spark, raw_dir).fact)
+    return quality.continent_daily_totals(served_layers(spark, raw_dir).fact)
 
 
 def population_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.population_mismatch(Layers(spark, raw_dir).enriched)
+    return quality.population_mismatch(served_layers(spark, raw_dir).enriched)
 
 
 def last_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.last_reported_dates(Layers(spark, raw_dir).fact)
+    return quality.last_reported_dates(served_layers(spark, raw_dir).fact)
 
 
 def peak_weeks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.peak_week(Layers(spark, raw_dir).fact)
+    return quality.peak_week(served_layers(spark, raw_dir).fact)
 
 
 def gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.reporting_gaps(Layers(spark, raw_dir).cases)
+    return quality.reporting_gaps(served_layers(spark, raw_dir).cases)
 
 
 def coverage_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
-    L = Layers(spark, raw_dir)
+    L = served_layers(spark, raw_dir)
     return quality.source_coverage(L.cases, L.tests, L.hospital, L.vaccination)
 
 
 def corrections(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.negative_corrections(Layers(spark, raw_dir).cases)
+    return quality.negative_corrections(served_layers(spark, raw_dir).cases)
 
 
 def cumulative_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.cumulative_consistency(Layers(spark, raw_dir).cases)
+    return quality.cumulative_consistency(served_layers(spark, raw_dir).cases)
 
 
 def duplicate_case_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -270,11 +273,11 @@ def indicator_numbers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def case_preview(spark: SparkSession, raw_dir: str, n: int = 5) -> DataFrame:
-    return quality.preview(Layers(spark, raw_dir).cases, n)
+    return quality.preview(served_layers(spark, raw_dir).cases, n)
 
 
 def incidence_quantiles(spark: SparkSession, raw_dir: str, accuracy: int = 10_000) -> DataFrame:
-    return A.incidence_quantiles(Layers(spark, raw_dir).fact, accuracy)
+    return A.incidence_quantiles(served_layers(spark, raw_dir).fact, accuracy)
 
 
 # Profiling ------------------------------------------------------------------------------
@@ -334,6 +337,6 @@ def policy_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stringency_vs_cases(spark: SparkSession, raw_dir: str) -> DataFrame:
-    L = Layers(spark, raw_dir)
-    return policy.weekly_stringency_vs_cases(L.policy_latest, L.fact)
+    return policy.weekly_stringency_vs_cases(Layers(spark, raw_dir).policy_latest,
+                                             served_layers(spark, raw_dir).fact)
 

@@ -10,8 +10,10 @@ groups through Parquet min/max statistics.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epilake.operators import gold, silver
 from epilake.plans.warehouse import Warehouse, default_root, new_run_id
@@ -57,12 +59,27 @@ def check_inputs(spark: SparkSession, raw_dir: str, names=BRONZE_TABLES) -> dict
     return inputs
 
 
-def _steps(spark: SparkSession, wh: Warehouse, inputs: dict[str, DataFrame],
-           now: _dt.datetime | None):
-    """The ordered (layer, table, builder, layout) steps; builders read earlier layers back."""
-    def bronze(name):
-        return lambda: inputs[name]
+def raw_fingerprint(spark: SparkSession, raw_dir: str, names=BRONZE_TABLES) -> str:
+    """Fingerprint of the raw inputs: count, total size, newest change and path hash of their files.
 
+    One aggregation over the file listing (file contents are not read), so stored layers
+    can tell whether they were built from the current inputs.
+    """
+    paths = [T.table_path(raw_dir, n) for n in names]
+    row = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                F.max("modificationTime").cast("long").alias("mtime"),
+                F.sum(F.xxhash64("path") % 1_000_000_007).alias("paths"))
+           .collect()[0])
+    return hashlib.sha1(f"{row.n}:{row.size}:{row.mtime}:{row.paths}".encode()).hexdigest()[:16]
+
+
+def _steps(wh: Warehouse, inputs: dict[str, DataFrame], now: _dt.datetime | None):
+    """The ordered (layer, table, builder, layout) steps.
+
+    Silver builds read the raw inputs (already durable Parquet); gold builds read the
+    committed silver and gold versions back, which cuts their lineage.
+    """
     def rd(layer, name):
         return wh.read(layer, name)
 
@@ -71,17 +88,16 @@ def _steps(spark: SparkSession, wh: Warehouse, inputs: dict[str, DataFrame],
                                      rd("silver", "hospital"), rd("silver", "vaccination"),
                                      rd("silver", "dim_country"))
 
-    steps = [("bronze", n, bronze(n), None) for n in BRONZE_TABLES[:-1]]
+    steps = [("bronze", n, (lambda n=n: inputs[n]), None) for n in BRONZE_TABLES[:-1]]
     steps.append(("bronze", T.FEED, lambda: silver.flatten_countries(inputs[T.FEED]), None))
     steps += [
-        ("silver", "cases", lambda: silver.clean_cases(rd("bronze", T.CASES), now), None),
-        ("silver", "tests", lambda: silver.clean_tests(rd("bronze", T.TESTS), now), None),
-        ("silver", "hospital", lambda: silver.clean_hospital(rd("bronze", T.HOSPITAL), now), None),
-        ("silver", "vaccination",
-         lambda: silver.clean_vaccination(rd("bronze", T.VACCINATION), now), None),
-        ("silver", "dim_country", lambda: silver.clean_country(rd("bronze", T.INDICATORS), now), None),
+        ("silver", "cases", lambda: silver.clean_cases(inputs[T.CASES], now), None),
+        ("silver", "tests", lambda: silver.clean_tests(inputs[T.TESTS], now), None),
+        ("silver", "hospital", lambda: silver.clean_hospital(inputs[T.HOSPITAL], now), None),
+        ("silver", "vaccination", lambda: silver.clean_vaccination(inputs[T.VACCINATION], now), None),
+        ("silver", "dim_country", lambda: silver.clean_country(inputs[T.INDICATORS], now), None),
         ("silver", "dim_country_metadata",
-         lambda: silver.clean_country_metadata(rd("bronze", T.FEED), now), None),
+         lambda: silver.clean_country_metadata(silver.flatten_countries(inputs[T.FEED]), now), None),
         ("gold", "fact_daily", fact, clustered()),
         ("gold", "trend", lambda: gold.trend_view(rd("gold", "fact_daily")), None),
         ("gold", "country_latest", lambda: gold.country_latest(rd("gold", "fact_daily")), None),
@@ -94,28 +110,38 @@ def _steps(spark: SparkSession, wh: Warehouse, inputs: dict[str, DataFrame],
     return steps
 
 
+TABLES = [(layer, table) for layer, table in
+          [("bronze", n) for n in BRONZE_TABLES]
+          + [("silver", t) for t in ("cases", "tests", "hospital", "vaccination", "dim_country",
+                                     "dim_country_metadata")]
+          + [("gold", t) for t in ("fact_daily", "trend", "country_latest",
+                                   "country_latest_vaccinated", "country_enriched")]]
+
+
 def refresh_all_layers(spark: SparkSession, raw_dir: str, root: str | None = None,
                        run_id: str | None = None, now: _dt.datetime | None = None,
                        only: set[tuple[str, str]] | None = None) -> DataFrame:
     """Full refresh; returns one row per written table: layer, table_name, row_count.
 
     With the ``run_id`` of a stopped run, tables that run already committed are kept
-    and only the others are rebuilt.  ``only`` limits the run to some tables (used to
-    rebuild a subset).  Gold views are published as temporary views.
+    and only the others are rebuilt.  ``only`` limits the run to some tables.  Every
+    version records the fingerprint of the raw inputs it was built from.  Gold views
+    are published as temporary views once the whole run has finished.
     """
     wh = Warehouse(spark, root or default_root(spark, raw_dir))
     inputs = check_inputs(spark, raw_dir)
+    source = raw_fingerprint(spark, raw_dir)
+    done = wh.committed_in_run(run_id, TABLES) if run_id else {}
     run_id = run_id or new_run_id()
     wh.mark_run(run_id, "started")
-    done = wh.committed_in_run(run_id)
     results = []
-    for layer, table, build, layout in _steps(spark, wh, inputs, now):
+    for layer, table, build, layout in _steps(wh, inputs, now):
         if only is not None and (layer, table) not in only:
             continue
         if (layer, table) in done:
             results.append((layer, table, int(done[(layer, table)]["row_count"])))
             continue
-        rows = wh.write(build(), layer, table, run_id, prepare=layout)
+        rows = wh.write(build(), layer, table, run_id, prepare=layout, source=source)
         results.append((layer, table, rows))
     if only is None:
         wh.mark_run(run_id, "finished")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = ("layer string, table_name string, path string, row_count bigint, "
-                 "run_id string, seq bigint, committed_at timestamp")
+                 "run_id string, seq bigint, committed_at timestamp, source string")
 RUN_SCHEMA = "run_id string, status string, seq bigint"
 
 
@@ -59,11 +59,17 @@ def new_run_id() -> str:
 
 
 class Warehouse:
-    """Versioned Parquet tables under one root, published through a commit log."""
+    """Versioned Parquet tables under one root, published through per-table commit logs.
+
+    The commit records of a table live in ``<root>/_commits/<layer>/<table>``, so
+    resolving a table reads only its own small log.  Resolved versions are cached in
+    the object and updated by its own commits.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current: dict[tuple[str, str], dict | None] = {}
 
     def _log(self, name: str, schema: str) -> DataFrame | None:
         try:
@@ -79,11 +85,12 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}/v-{run_id}"
 
     def write(self, df: DataFrame, layer: str, table: str, run_id: str,
-              prepare=None) -> int:
+              prepare=None, source: str | None = None) -> int:
         """Write ``df`` as the run's version of a table, then publish it; returns its rows.
 
         ``prepare`` may lay the data out (for example range-cluster it) before writing.
-        The row count is observed during the write, without a second pass.
+        ``source`` records a fingerprint of the inputs the version was built from.  The
+        row count is observed during the write, without a second pass.
         """
         path = self.version_path(layer, table, run_id)
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
@@ -96,39 +103,48 @@ class Warehouse:
             writer = writer.option("maxRecordsPerFile", per_file)
         writer.parquet(path)
         rows = int(obs.get["rows"])
-        self.commit(layer, table, path, rows, run_id)
+        self.commit(layer, table, path, rows, run_id, source)
         return rows
 
-    def commit(self, layer: str, table: str, path: str, rows: int, run_id: str) -> None:
-        row = (layer, table, path, rows, run_id, time.time_ns(),
-               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-        self._append("_commits", row, COMMIT_SCHEMA)
-
-    def commits(self) -> DataFrame | None:
-        return self._log("_commits", COMMIT_SCHEMA)
-
-    def current(self) -> dict[tuple[str, str], dict]:
-        """Newest commit per (layer, table): a small metadata lookup."""
-        log = self.commits()
-        if log is None:
-            return {}
-        newest = (log.groupBy("layer", "table_name")
-                  .agg(F.max(F.struct("seq", "path", "row_count", "run_id")).alias("c"))
-                  .select("layer", "table_name", "c.*").collect())
-        return {(r.layer, r.table_name): r.asDict() for r in newest}
-
-    def committed_in_run(self, run_id: str) -> dict[tuple[str, str], dict]:
-        log = self.commits()
-        if log is None:
-            return {}
-        rows = (log.where(F.col("run_id") == run_id)
-                .groupBy("layer", "table_name")
-                .agg(F.max(F.struct("seq", "path", "row_count")).alias("c"))
-                .select("layer", "table_name", "c.*").collect())
-        return {(r.layer, r.table_name): r.asDict() for r in rows}
+    def commit(self, layer: str, table: str, path: str, rows: int, run_id: str,
+               source: str | None = None) -> None:
+        seq = time.time_ns()
+        row = (layer, table, path, rows, run_id, seq,
+               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), source)
+        self._append(f"_commits/{layer}/{table}", row, COMMIT_SCHEMA)
+        self._current[(layer, table)] = {"seq": seq, "path": path, "row_count": rows,
+                                         "run_id": run_id, "source": source}
+
+    def _table_log(self, layer: str, table: str) -> DataFrame | None:
+        return self._log(f"_commits/{layer}/{table}", COMMIT_SCHEMA)
+
+    def current_version(self, layer: str, table: str) -> dict | None:
+        """Newest commit of one table (path, row count, run id, source), or None."""
+        key = (layer, table)
+        if key not in self._current:
+            log = self._table_log(layer, table)
+            rows = [] if log is None else (
+                log.agg(F.max(F.struct("seq", "path", "row_count", "run_id", "source")).alias("c"))
+                .select("c.*").collect())
+            self._current[key] = rows[0].asDict() if rows and rows[0]["path"] else None
+        return self._current[key]
+
+    def committed_in_run(self, run_id: str, tables) -> dict[tuple[str, str], dict]:
+        """Commits a run made, among the given (layer, table) pairs."""
+        out = {}
+        for layer, table in tables:
+            log = self._table_log(layer, table)
+            if log is None:
+                continue
+            rows = (log.where(F.col("run_id") == run_id)
+                    .agg(F.max(F.struct("seq", "path", "row_count")).alias("c"))
+                    .select("c.*").collect())
+            if rows and rows[0]["path"]:
+                out[(layer, table)] = rows[0].asDict()
+        return out
 
     def read(self, layer: str, table: str) -> DataFrame:
-        cur = self.current().get((layer, table))
+        cur = self.current_version(layer, table)
         if cur is None:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
         return self.spark.read.parquet(cur["path"])
