@@ -86,6 +86,7 @@ def served_layers(spark: SparkSession, raw_dir: str, root: str | None = None) ->
     """The stored layers for ``raw_dir``, rebuilding whatever is missing or stale first."""
     wh = Warehouse(spark, root or default_root(spark, raw_dir))
     source = raw_fingerprint(spark, raw_dir)
+    wh.load_current()
     stale = set()
     for layer, table in SERVED:
         cur = wh.current_version(layer, table)

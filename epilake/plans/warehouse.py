@@ -129,6 +129,18 @@ class Warehouse:
             self._current[key] = rows[0].asDict() if rows and rows[0]["path"] else None
         return self._current[key]
 
+    def load_current(self) -> None:
+        """Resolve the newest version of every table with one read of all commit logs."""
+        log = self._log("_commits/*/*", COMMIT_SCHEMA)
+        if log is None:
+            return
+        rows = (log.groupBy("layer", "table_name")
+                .agg(F.max(F.struct("seq", "path", "row_count", "run_id", "source")).alias("c"))
+                .select("layer", "table_name", "c.*").collect())
+        for r in rows:
+            d = r.asDict()
+            self._current[(d.pop("layer"), d.pop("table_name"))] = d
+
     def committed_in_run(self, run_id: str, tables) -> dict[tuple[str, str], dict]:
         """Commits a run made, among the given (layer, table) pairs."""
         out = {}
