@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import os
 import tempfile
 import time
@@ -26,7 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = ("layer string, table_name string, path string, row_count bigint, "
-                 "run_id string, seq bigint, committed_at timestamp, source string")
+                 "run_id string, seq bigint, committed_at timestamp, source string, "
+                 "layout string")
+BUCKETS = 64
+
+
+def bucket_of(code) -> "F.Column":
+    """Storage bucket of a location code (stable hash), used by incrementally kept tables."""
+    return F.pmod(F.xxhash64(code), F.lit(BUCKETS)).cast("int")
 RUN_SCHEMA = "run_id string, status string, seq bigint"
 
 
@@ -107,13 +115,13 @@ class Warehouse:
         return rows
 
     def commit(self, layer: str, table: str, path: str, rows: int, run_id: str,
-               source: str | None = None) -> None:
+               source: str | None = None, layout: str | None = None) -> None:
         seq = time.time_ns()
         row = (layer, table, path, rows, run_id, seq,
-               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), source)
+               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), source, layout)
         self._append(f"_commits/{layer}/{table}", row, COMMIT_SCHEMA)
         self._current[(layer, table)] = {"seq": seq, "path": path, "row_count": rows,
-                                         "run_id": run_id, "source": source}
+                                         "run_id": run_id, "source": source, "layout": layout}
 
     def _table_log(self, layer: str, table: str) -> DataFrame | None:
         return self._log(f"_commits/{layer}/{table}", COMMIT_SCHEMA)
@@ -124,8 +132,8 @@ class Warehouse:
         if key not in self._current:
             log = self._table_log(layer, table)
             rows = [] if log is None else (
-                log.agg(F.max(F.struct("seq", "path", "row_count", "run_id", "source")).alias("c"))
-                .select("c.*").collect())
+                log.agg(F.max(F.struct("seq", "path", "row_count", "run_id", "source", "layout"))
+                     .alias("c")).select("c.*").collect())
             self._current[key] = rows[0].asDict() if rows and rows[0]["path"] else None
         return self._current[key]
 
@@ -135,7 +143,8 @@ class Warehouse:
         if log is None:
             return
         rows = (log.groupBy("layer", "table_name")
-                .agg(F.max(F.struct("seq", "path", "row_count", "run_id", "source")).alias("c"))
+                .agg(F.max(F.struct("seq", "path", "row_count", "run_id", "source", "layout"))
+                     .alias("c"))
                 .select("layer", "table_name", "c.*").collect())
         for r in rows:
             d = r.asDict()
@@ -161,6 +170,54 @@ class Warehouse:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
         return self.spark.read.parquet(cur["path"])
 
+    # Bucketed tables: versions hold only the buckets they changed -----------------------
+
+    def write_buckets(self, df: DataFrame, layer: str, table: str, run_id: str,
+                      touched: list[int] | None = None, sort: tuple[str, ...] = ()) -> int:
+        """Write the rows of some buckets of a table and publish them; returns rows written.
+
+        ``df`` holds the complete new content of the ``touched`` buckets (all buckets
+        when None); the other buckets keep their current files.  Rows are grouped by
+        bucket (one bucket per task, bounded because each bucket is a hash share of the
+        locations) and sorted by ``sort`` inside it.
+        """
+        path = self.version_path(layer, table, run_id)
+        out = df.withColumn("_bucket", bucket_of(F.col("iso_code")))
+        out = out.repartition("_bucket")
+        if sort:
+            out = out.sortWithinPartitions("_bucket", *sort)
+        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        (out.observe(obs, F.count(F.lit(1)).alias("rows"),
+                     F.collect_set("_bucket").alias("buckets"))
+         .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+        rows = int(obs.get["rows"])
+        written = {int(b) for b in (obs.get["buckets"] or [])}
+        cur = self.current_version(layer, table)
+        paths = dict(json.loads(cur["layout"])["paths"]) if cur and cur.get("layout") else {}
+        for b in (range(BUCKETS) if touched is None else touched):
+            paths.pop(str(b), None)
+        for b in written:
+            paths[str(b)] = f"{path}/_bucket={b}"
+        layout = json.dumps({"buckets": BUCKETS, "paths": paths, "schema": df.schema.json()})
+        self.commit(layer, table, path, rows, run_id, layout=layout)
+        return rows
+
+    def read_buckets(self, layer: str, table: str, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of a bucketed table, optionally only of some buckets (their files only)."""
+        from pyspark.sql.types import StructType
+
+        cur = self.current_version(layer, table)
+        if cur is None or not cur.get("layout"):
+            raise FileNotFoundError(f"no bucketed version of {layer}.{table} under {self.root}")
+        layout = json.loads(cur["layout"])
+        schema = StructType.fromJson(json.loads(layout["schema"]))
+        wanted = layout["paths"] if buckets is None else {
+            str(b): layout["paths"][str(b)] for b in buckets if str(b) in layout["paths"]}
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+                .parquet(*sorted(wanted.values())))
+
     # Run bookkeeping for restartable refreshes.
     def mark_run(self, run_id: str, status: str) -> None:
         self._append("_runs", (run_id, status, time.time_ns()), RUN_SCHEMA)
