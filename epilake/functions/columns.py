@@ -146,16 +146,32 @@ def ratio_half_up(num: Column | str, den: Column | str, scale: int = 1,
                   places: int = 2, den_scale: int = 1) -> Column:
     """``num * scale / (den * den_scale)`` for whole numbers, rounded half away from zero.
 
-    The quotient is computed exactly in decimal integer arithmetic, so the rounding
-    never suffers from binary floating point or from intermediate decimal rounding.
-    Returns a double; NULL when an operand is NULL or the denominator is 0.
+    The quotient is computed exactly in integer arithmetic, so the rounding never
+    suffers from binary floating point or from intermediate decimal rounding.  Operands
+    small enough that every intermediate stays below 2**53 take a fast path in 64-bit
+    integers (the one division there divides an exact multiple, so the double result is
+    exact); larger ones fall back to 38-digit decimals.  Returns a double; NULL when an
+    operand is NULL or the denominator is 0.
     """
-    n = col_(num).cast(_DEC) * F.lit(scale * 10 ** places).cast(_DEC)
-    d = col_(den).cast(_DEC) * F.lit(den_scale).cast(_DEC)
-    q = _floor_div_nonneg(F.abs(n) * F.lit(2).cast(_DEC) + F.abs(d), F.abs(d) * F.lit(2).cast(_DEC))
-    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    out = (signed / F.lit(10 ** places).cast(_DEC)).cast("double")
-    return F.when(d != 0, out)
+    mult = scale * 10 ** places
+    num_c, den_c = col_(num), col_(den)
+    small = (F.abs(num_c) <= F.lit((2 ** 51) // mult)) & (F.abs(den_c) <= F.lit((2 ** 50) // den_scale))
+
+    n = num_c.cast("bigint") * F.lit(mult)
+    d = den_c.cast("bigint") * F.lit(den_scale)
+    a, b = F.abs(n) * 2 + F.abs(d), F.abs(d) * 2
+    q_fast = (a - a % b) / b
+
+    nd = num_c.cast(_DEC) * F.lit(mult).cast(_DEC)
+    dd = den_c.cast(_DEC) * F.lit(den_scale).cast(_DEC)
+    q_exact = _floor_div_nonneg(F.abs(nd) * F.lit(2).cast(_DEC) + F.abs(dd),
+                                F.abs(dd) * F.lit(2).cast(_DEC))
+    q_exact = (q_exact / F.lit(10 ** places).cast(_DEC)).cast("double")
+
+    magnitude = F.when(small, q_fast / F.lit(float(10 ** places))).otherwise(q_exact)
+    negative = (num_c < 0) != (den_c < 0)
+    out = F.when(negative & (magnitude != 0), -magnitude).otherwise(magnitude)
+    return F.when(den_c != 0, out)
 
 
 def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:

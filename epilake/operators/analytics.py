@@ -37,6 +37,14 @@ def _zero_if_null(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 
 
+def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where every listed column is non-NULL."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def latest_report_date(fact: DataFrame) -> DataFrame:
     """One row: the greatest date of the fact, NULL when it is empty."""
     return fact.agg(F.max("date").alias("max_date"))
@@ -205,10 +213,8 @@ def vaccination_vs_infection(latest: DataFrame, enriched: DataFrame,
                              prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per location of a region: infected share of the population against full coverage."""
     meta = enriched.select("iso_code", "region", "subregion")
-    return (latest.join(meta, "iso_code", "left")
-            .where(starts_with_ci("region", prefix)
-                   & F.col("fully_vaccinated_coverage_pct").isNotNull()
-                   & F.col("total_cases").isNotNull() & F.col("population").isNotNull())
+    rows = latest.join(meta, "iso_code", "left").where(starts_with_ci("region", prefix))
+    return (drop_incomplete(rows, ["fully_vaccinated_coverage_pct", "total_cases", "population"])
             .select("country", "iso_code",
                     percent("total_cases", "population").alias("infection_rate_pct"),
                     "fully_vaccinated_coverage_pct",

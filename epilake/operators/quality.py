@@ -164,3 +164,37 @@ def preview(df: DataFrame, n: int = 5, order: tuple[str, ...] = ("iso_code", "da
             drop: tuple[str, ...] = ("_ingested_at",)) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a bounded top-k, not a full sort)."""
     return df.drop(*drop).orderBy(*order).limit(n)
+
+
+COVERAGE_MILESTONES = (10, 25, 50, 70)
+
+
+def coverage_milestones(fact: DataFrame, thresholds=COVERAGE_MILESTONES) -> DataFrame:
+    """Per location: the first day full-vaccination coverage reached each threshold (percent).
+
+    One combinable aggregation per location: ``min(date)`` over the days at or above a
+    threshold; NULL if it was never reached.
+    """
+    cov = F.col("fully_vaccinated_coverage_pct")
+    return fact.groupBy("iso_code").agg(
+        F.max(cov).alias("max_coverage_pct"),
+        *[F.min(F.when(cov >= t, F.col("date"))).alias(f"reached_{t}_pct") for t in thresholds])
+
+
+def testing_positivity_weekly(fact: DataFrame) -> DataFrame:
+    """Per location and Monday-started week: tests, test-weighted positive rate, cases per test.
+
+    ``positive_rate`` is averaged with the day's tests as weights, over days that have
+    both; ``cases_per_test`` divides the week's cases by its tests (NULL without tests).
+    """
+    week = F.date_sub(F.next_day(F.col("date"), "Mon"), 7)
+    both = F.col("positive_rate").isNotNull() & F.col("new_tests").isNotNull()
+    weighted = F.sum(F.when(both, F.col("positive_rate") * F.col("new_tests")))
+    weights = F.sum(F.when(both, F.col("new_tests")))
+    tests = F.sum("new_tests")
+    return (fact.withColumn("week_start", week).groupBy("iso_code", "week_start").agg(
+        tests.alias("new_tests"),
+        F.when(weights != 0, weighted / weights).alias("positive_rate"),
+        F.sum(F.coalesce(F.col("new_cases"), F.lit(0))).cast("bigint").alias("new_cases"),
+        F.when(tests != 0, F.sum(F.coalesce(F.col("new_cases"), F.lit(0))) / tests)
+        .alias("cases_per_test")))

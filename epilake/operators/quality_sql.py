@@ -258,3 +258,23 @@ SELECT k.table_name, k.column_name, coalesce(sum(x.c), 0) AS n, count(x.value) A
 FROM ({_TEXT_CATALOG}) k LEFT JOIN counts x
   ON x.table_name = k.table_name AND x.column_name = k.column_name
 GROUP BY k.table_name, k.column_name"""
+
+COVERAGE_MILESTONES_SQL = f"""
+SELECT iso_code, max(fully_vaccinated_coverage_pct) AS max_coverage_pct,
+  min(date) FILTER (WHERE fully_vaccinated_coverage_pct >= 10) AS reached_10_pct,
+  min(date) FILTER (WHERE fully_vaccinated_coverage_pct >= 25) AS reached_25_pct,
+  min(date) FILTER (WHERE fully_vaccinated_coverage_pct >= 50) AS reached_50_pct,
+  min(date) FILTER (WHERE fully_vaccinated_coverage_pct >= 70) AS reached_70_pct
+FROM ({FACT_SQL}) f GROUP BY iso_code"""
+
+TESTING_POSITIVITY_WEEKLY_SQL = f"""
+SELECT iso_code, CAST(date_trunc('week', date) AS DATE) AS week_start,
+  sum(new_tests) AS new_tests,
+  CASE WHEN sum(new_tests) FILTER (WHERE positive_rate IS NOT NULL AND new_tests IS NOT NULL) <> 0
+       THEN sum(positive_rate * new_tests) FILTER (WHERE positive_rate IS NOT NULL AND new_tests IS NOT NULL)
+            / sum(new_tests) FILTER (WHERE positive_rate IS NOT NULL AND new_tests IS NOT NULL) END
+    AS positive_rate,
+  CAST(sum(coalesce(new_cases, 0)) AS BIGINT) AS new_cases,
+  CASE WHEN sum(new_tests) <> 0 THEN sum(coalesce(new_cases, 0)) / sum(new_tests) END
+    AS cases_per_test
+FROM ({FACT_SQL}) f GROUP BY 1, 2"""

@@ -340,3 +340,13 @@ def stringency_vs_cases(spark: SparkSession, raw_dir: str) -> DataFrame:
     return policy.weekly_stringency_vs_cases(Layers(spark, raw_dir).policy_latest,
                                              served_layers(spark, raw_dir).fact)
 
+
+
+def coverage_milestones(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First day each location reached 10, 25, 50 and 70 percent full vaccination."""
+    return quality.coverage_milestones(served_layers(spark, raw_dir).fact)
+
+
+def testing_positivity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly tests, test-weighted positive rate and cases per test, per location."""
+    return quality.testing_positivity_weekly(served_layers(spark, raw_dir).fact)

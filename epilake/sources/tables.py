@@ -79,3 +79,17 @@ RAW_SCHEMAS = {
 def schema_columns(name: str) -> list[tuple[str, str]]:
     """(column, type) pairs of a flat raw table's schema, in order."""
     return [tuple(part.strip().split(" ", 1)) for part in RAW_SCHEMAS[name].split(", ")]
+
+
+def read_country_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed country-feed documents (JSON arrays or one object per line) with a fixed schema.
+
+    A declared schema avoids a schema-inference pass over the files; ``multiLine`` lets
+    one file hold a whole JSON array.
+    """
+    return spark.read.schema(RAW_SCHEMAS[FEED]).option("multiLine", True).json(path)
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Stage a DataFrame as Parquet, replacing what the path held."""
+    df.write.mode("overwrite").parquet(path)

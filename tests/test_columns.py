@@ -77,3 +77,14 @@ def test_starts_with_ci_reads_null_as_empty(spark):
     assert [r[0] for r in df.select(C.starts_with_ci("v", "amer")).collect()] == [True, True,
                                                                                   False, False]
     assert all(r[0] for r in df.select(C.starts_with_ci("v", "")).collect())
+
+
+def test_ratio_paths_agree_and_keep_zero_unsigned(spark):
+    big = 10 ** 17
+    df = spark.createDataFrame([(-1, 10 ** 9), (0, -5), (big + 5, 3), (-(big + 5), 3), (7, 2)],
+                               "a bigint, b bigint")
+    got = [r[0] for r in df.select(C.ratio_half_up("a", "b", 100_000)).collect()]
+    assert [str(v) for v in got[:2]] == ["0.0", "0.0"]
+    exact = (big + 5) * 100_000 / 3
+    assert got[2] == float(f"{exact:.2f}") and got[3] == -got[2]
+    assert got[4] == 350000.0
