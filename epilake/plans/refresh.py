@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,15 +119,28 @@ TABLES = [(layer, table) for layer, table in
                                    "country_latest_vaccinated", "country_enriched")]]
 
 
+# Tables of one wave depend only on earlier waves, so they are written concurrently.
+WAVES = [
+    [("bronze", n) for n in BRONZE_TABLES]
+    + [("silver", t) for t in ("cases", "tests", "hospital", "vaccination", "dim_country",
+                               "dim_country_metadata")],
+    [("gold", "fact_daily"), ("gold", "country_enriched")],
+    [("gold", t) for t in ("trend", "country_latest", "country_latest_vaccinated")],
+]
+
+
 def refresh_all_layers(spark: SparkSession, raw_dir: str, root: str | None = None,
                        run_id: str | None = None, now: _dt.datetime | None = None,
-                       only: set[tuple[str, str]] | None = None) -> DataFrame:
+                       only: set[tuple[str, str]] | None = None,
+                       parallel_jobs: int = 4) -> DataFrame:
     """Full refresh; returns one row per written table: layer, table_name, row_count.
 
     With the ``run_id`` of a stopped run, tables that run already committed are kept
-    and only the others are rebuilt.  ``only`` limits the run to some tables.  Every
-    version records the fingerprint of the raw inputs it was built from.  Gold views
-    are published as temporary views once the whole run has finished.
+    and only the others are rebuilt.  ``only`` limits the run to some tables.  Tables
+    are written in dependency waves, up to ``parallel_jobs`` Spark jobs at a time, so
+    small tables do not leave the cluster idle.  Every version records the fingerprint
+    of the raw inputs it was built from.  Gold views are published as temporary views
+    once the whole run has finished.
     """
     wh = Warehouse(spark, root or default_root(spark, raw_dir))
     inputs = check_inputs(spark, raw_dir)
@@ -134,18 +148,31 @@ def refresh_all_layers(spark: SparkSession, raw_dir: str, root: str | None = Non
     done = wh.committed_in_run(run_id, TABLES) if run_id else {}
     run_id = run_id or new_run_id()
     wh.mark_run(run_id, "started")
-    results = []
-    for layer, table, build, layout in _steps(wh, inputs, now):
-        if only is not None and (layer, table) not in only:
-            continue
-        if (layer, table) in done:
-            results.append((layer, table, int(done[(layer, table)]["row_count"])))
-            continue
-        rows = wh.write(build(), layer, table, run_id, prepare=layout, source=source)
-        results.append((layer, table, rows))
+    steps = {(layer, table): (build, layout)
+             for layer, table, build, layout in _steps(wh, inputs, now)}
+    counts: dict[tuple[str, str], int] = {}
+
+    def run(key):
+        build, layout = steps[key]
+        return key, wh.write(build(), key[0], key[1], run_id, prepare=layout, source=source)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for wave in WAVES:
+            todo = []
+            for key in wave:
+                if only is not None and key not in only:
+                    continue
+                if key in done:
+                    counts[key] = int(done[key]["row_count"])
+                else:
+                    todo.append(key)
+            for key, rows in pool.map(run, todo):
+                counts[key] = rows
     if only is None:
         wh.mark_run(run_id, "finished")
         publish_views(wh)
+    results = [(layer, table, counts[(layer, table)]) for layer, table in TABLES
+               if (layer, table) in counts]
     return spark.createDataFrame(results, "layer string, table_name string, row_count bigint")
 
 

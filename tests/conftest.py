@@ -1,25 +1,16 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same Parquet tables."""
+"""The shared local Spark session of the tests."""
 
 from __future__ import annotations
 
-import glob
-import math
 import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,42 +23,3 @@ def spark():
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epilake-test-ckpt-"))
     yield s
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with a view per Parquet table of ``folder``."""
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.9g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def assert_same_rows(df, con, sql: str, ignore: tuple[str, ...] = (), ordered: bool = False):
-    """Spark result equals the DuckDB result: columns, row count and rows (as a multiset)."""
-    cols = [c for c in df.columns if c not in ignore]
-    got = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
-    rel = con.sql(sql)
-    want_cols = [c for c in rel.columns if c not in ignore]
-    assert cols == want_cols, (cols, want_cols)
-    idx = [rel.columns.index(c) for c in cols]
-    want = [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
-    assert len(got) == len(want), (len(got), len(want))
-    if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

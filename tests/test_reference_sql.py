@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from epilake.operators import gold_sql as G
 from epilake.operators import quality_sql as Q
 from epilake.operators import silver_sql as S
