@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,26 @@ def check_inputs(spark: SparkSession, raw_dir: str, names=BRONZE_TABLES) -> dict
     return inputs
 
 
+def _code_fingerprint() -> str:
+    """Hash of the library code that shapes the stored layers, so a code change rebuilds them."""
+    base = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for sub in ("functions", "operators", "plans", "sources"):
+        for f in sorted((base / sub).glob("*.py")):
+            digest.update(f.name.encode())
+            digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def raw_fingerprint(spark: SparkSession, raw_dir: str, names=BRONZE_TABLES) -> str:
-    """Fingerprint of the raw inputs: count, total size, newest change and path hash of their files.
+    """Fingerprint of the raw inputs and of the code that builds the layers.
 
-    One aggregation over the file listing (file contents are not read), so stored layers
-    can tell whether they were built from the current inputs.
+    The inputs are summarised by one aggregation over their file listing (count, total
+    size, newest change, path hash; file contents are not read), so stored layers can
+    tell whether they were built from the current inputs by the current code.
     """
     paths = [T.table_path(raw_dir, n) for n in names]
     row = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
@@ -72,7 +88,8 @@ def raw_fingerprint(spark: SparkSession, raw_dir: str, names=BRONZE_TABLES) -> s
                 F.max("modificationTime").cast("long").alias("mtime"),
                 F.sum(F.xxhash64("path") % 1_000_000_007).alias("paths"))
            .collect()[0])
-    return hashlib.sha1(f"{row.n}:{row.size}:{row.mtime}:{row.paths}".encode()).hexdigest()[:16]
+    text = f"{row.n}:{row.size}:{row.mtime}:{row.paths}:{CODE_FINGERPRINT}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def _steps(wh: Warehouse, inputs: dict[str, DataFrame], now: _dt.datetime | None):
