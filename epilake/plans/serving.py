@@ -82,19 +82,48 @@ class ServedLayers:
         return self._get("gold", "country_enriched")
 
 
-def served_layers(spark: SparkSession, raw_dir: str, root: str | None = None) -> ServedLayers:
-    """The stored layers for ``raw_dir``, rebuilding whatever is missing or stale first."""
+def served_layers(spark: SparkSession, raw_dir: str, root: str | None = None,
+                  check_freshness: bool = True) -> ServedLayers:
+    """The stored layers for ``raw_dir``, rebuilding whatever is missing or stale first.
+
+    Freshness is judged by the fingerprint of the raw file listing and of the library
+    code.  Listing a very large raw folder costs time on every query; a deployment whose
+    refresh runs on every delivery can pass ``check_freshness=False`` to serve whatever
+    was published last (missing tables are still built).
+    """
     wh = Warehouse(spark, root or default_root(spark, raw_dir))
-    source = raw_fingerprint(spark, raw_dir)
+    source = raw_fingerprint(spark, raw_dir) if check_freshness else None
     wh.load_current()
     stale = set()
     for layer, table in SERVED:
         cur = wh.current_version(layer, table)
-        if cur is None or cur.get("source") != source:
+        if cur is None or (check_freshness and cur.get("source") != source):
             stale.add((layer, table))
     if stale:
-        # Tables built from a stale table are stale too; rebuild from the first one on.
-        first = min(SERVED.index(t) for t in stale)
-        refresh_all_layers(spark, raw_dir, wh.root, only=set(SERVED[first:]))
+        refresh_all_layers(spark, raw_dir, wh.root, only=stale_with_dependants(stale))
         wh = Warehouse(spark, wh.root)
     return ServedLayers(wh)
+
+
+# Tables built from each served table; rebuilding one rebuilds these too.
+DEPENDANTS = {
+    ("silver", "cases"): [("gold", "fact_daily")],
+    ("silver", "tests"): [("gold", "fact_daily")],
+    ("silver", "hospital"): [("gold", "fact_daily")],
+    ("silver", "vaccination"): [("gold", "fact_daily")],
+    ("silver", "dim_country"): [("gold", "fact_daily"), ("gold", "country_enriched")],
+    ("silver", "dim_country_metadata"): [("gold", "country_enriched")],
+    ("gold", "fact_daily"): [("gold", "trend"), ("gold", "country_latest"),
+                             ("gold", "country_latest_vaccinated")],
+}
+
+
+def stale_with_dependants(stale: set[tuple[str, str]]) -> set[tuple[str, str]]:
+    """The stale tables plus everything built from them, transitively."""
+    out, todo = set(stale), list(stale)
+    while todo:
+        for dep in DEPENDANTS.get(todo.pop(), []):
+            if dep not in out:
+                out.add(dep)
+                todo.append(dep)
+    return out

@@ -111,3 +111,42 @@ def test_incremental_batches_equal_a_full_build(spark, tmp_path):
     changed = [b for b in after if after[b] != before.get(b)]
     assert len(changed) == 1
     assert incremental.stored_fact(wh).count() == len(want) + 1
+
+
+def test_clustered_fact_files_hold_narrow_key_ranges(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from epilake.plans.pipeline import Layers
+    from helpers import data_dir
+
+    out = str(tmp_path / "fact")
+    refresh.write_clustered(Layers(spark, data_dir("sf0.01")).fact, out, max_records_per_file=2000)
+    ranges = []
+    for f in glob.glob(os.path.join(out, "*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        names = [meta.schema.column(i).name for i in range(meta.num_columns)]
+        code = names.index("iso_code")
+        for g in range(meta.num_row_groups):
+            st = meta.row_group(g).column(code).statistics
+            ranges.append((st.min, st.max, f))
+    ranges.sort()
+    # Files never interleave: a file's code range starts at or after the previous one ends.
+    for (lo1, hi1, f1), (lo2, hi2, f2) in zip(ranges, ranges[1:]):
+        assert f1 == f2 or hi1 <= lo2
+    assert spark.read.parquet(out).count() == Layers(spark, data_dir("sf0.01")).fact.count()
+    assert not any(os.path.isdir(p) for p in glob.glob(os.path.join(out, "*=*")))
+
+
+def test_small_helpers(spark):
+    from epilake.functions.columns import fill_default
+    from epilake.sources.names import normalize_columns
+
+    df = spark.createDataFrame([(None, " A b ")], "`New Cases` int, `Iso Code ` string")
+    assert normalize_columns(df).columns == ["new_cases", "iso_code"]
+    assert df.select(fill_default("`New Cases`", 0)).first()[0] == 0
+    raw = spark.createDataFrame([(" x ", "2021-01-01"), ("OWID_A", "2021-01-01"), ("y", "bad")],
+                                "iso_code string, date string")
+    kept = silver.filter_valid_keys(raw).collect()
+    assert [(r.iso_code, str(r.date)) for r in kept] == [("X", "2021-01-01")]
