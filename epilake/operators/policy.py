@@ -11,7 +11,7 @@ table, and the aggregation pre-combines on the map side before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import epoch_to_date, nan_to_null, normalize_code
@@ -92,3 +92,20 @@ def weekly_stringency_vs_cases(policy_latest: DataFrame, fact: DataFrame) -> Dat
     return (pol.join(cases, ["iso_code", "week_start"], "inner")
             .select("iso_code", "week_start", "avg_stringency", "policy_days", "new_cases",
                     "case_days"))
+
+
+def change_points(policy_latest: DataFrame) -> DataFrame:
+    """Per location and measure: the days a policy level changed, with the level before.
+
+    Levels are compared between consecutive reported days (days without a value for the
+    measure are skipped).  The window is per (location, measure) over the latest-version
+    table, which holds one row per day, so its size is bounded by the days covered.
+    """
+    measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("level"))
+                         for c in VALUES])
+    rows = (policy_latest.select("iso_code", "date", F.inline(measures))
+            .where(F.col("level").isNotNull()))
+    prev = F.lag("level").over(Window.partitionBy("iso_code", "measure").orderBy("date"))
+    return (rows.withColumn("previous_level", prev)
+            .where(F.col("previous_level").isNotNull() & (F.col("level") != F.col("previous_level")))
+            .select("iso_code", "measure", "date", "previous_level", "level"))

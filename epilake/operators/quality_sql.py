@@ -278,3 +278,12 @@ SELECT iso_code, CAST(date_trunc('week', date) AS DATE) AS week_start,
   CASE WHEN sum(new_tests) <> 0 THEN sum(coalesce(new_cases, 0)) / sum(new_tests) END
     AS cases_per_test
 FROM ({FACT_SQL}) f GROUP BY 1, 2"""
+
+POLICY_CHANGE_POINTS_SQL = f"""
+WITH latest AS ({UPSERT_POLICY_MEASURES_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT iso_code, date, '{c}' AS measure, {c} AS level FROM latest"
+                             for c in _VALUES)}),
+seq AS (SELECT *, lag(level) OVER (PARTITION BY iso_code, measure ORDER BY date) AS previous_level
+        FROM long WHERE level IS NOT NULL)
+SELECT iso_code, measure, date, previous_level, level FROM seq
+WHERE previous_level IS NOT NULL AND level <> previous_level"""

@@ -350,3 +350,8 @@ def coverage_milestones(spark: SparkSession, raw_dir: str) -> DataFrame:
 def testing_positivity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly tests, test-weighted positive rate and cases per test, per location."""
     return quality.testing_positivity_weekly(served_layers(spark, raw_dir).fact)
+
+
+def policy_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days each location changed a policy level, per measure, with the level before."""
+    return policy.change_points(Layers(spark, raw_dir).policy_latest)
