@@ -97,10 +97,19 @@ def _long_values(tables: Mapping[str, DataFrame], pick) -> DataFrame | None:
     return _union(parts) if parts else None
 
 
-def _numeric_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _catalog(tables: Mapping[str, DataFrame], pick) -> DataFrame:
+    """(table_name, column_name) of the picked columns, as a plan-local literal table."""
     spark = next(iter(tables.values())).sparkSession
-    rows = [(name, c) for name, df in tables.items() for c in _numeric_columns(df)]
-    return spark.createDataFrame(rows, "table_name string, column_name string")
+    pairs = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"))
+             for name, df in tables.items() for c in pick(df)]
+    if not pairs:
+        return spark.range(0).select(F.lit(None).cast("string").alias("table_name"),
+                                     F.lit(None).cast("string").alias("column_name"))
+    return spark.range(1).select(F.inline(F.array(*pairs)))
+
+
+def _numeric_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return _catalog(tables, _numeric_columns)
 
 
 def _numeric_moments(long: DataFrame) -> DataFrame:
@@ -127,7 +136,8 @@ def profile_numeric(tables: Mapping[str, DataFrame], approximate: bool = False,
     long = _long_values(tables, _numeric_columns)
     catalog = _numeric_catalog(tables)
     if long is None:
-        return catalog.select("table_name", "column_name", *[F.lit(None).alias(c) for c in NUMERIC_COLUMNS[2:]])
+        return catalog.select("table_name", "column_name", F.lit(0).cast("bigint").alias("n"),
+                              *[F.lit(None).cast("double").alias(c) for c in NUMERIC_COLUMNS[3:]])
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     moments = _numeric_moments(long)
     if approximate:
@@ -152,9 +162,7 @@ def profile_categorical(tables: Mapping[str, DataFrame]) -> DataFrame:
     Ties for the most frequent value go to the smallest in code point order.  Values are
     counted with a combinable aggregation first, so a dominant value does not skew.
     """
-    spark = next(iter(tables.values())).sparkSession
-    rows = [(name, c) for name, df in tables.items() for c in _text_columns(df)]
-    catalog = spark.createDataFrame(rows, "table_name string, column_name string")
+    catalog = _catalog(tables, _text_columns)
     long = _long_values(tables, _text_columns)
     keys = ["table_name", "column_name"]
     if long is None:
