@@ -137,180 +137,218 @@ def resume(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Dashboard ------------------------------------------------------------------------------
 
 def latest_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest day present in the daily fact (data freshness)."""
     return A.latest_report_date(served_layers(spark, raw_dir).fact)
 
 
 def regions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct regions of the enriched country dimension, for the region filter."""
     return A.list_regions(served_layers(spark, raw_dir).enriched)
 
 
 def countries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct (location name, code) pairs of the trend view, sorted by name."""
     return A.list_countries(served_layers(spark, raw_dir).trend)
 
 
 def overview(spark: SparkSession, raw_dir: str, region: str | None = None) -> DataFrame:
+    """Mean daily cases, deaths and doses and the death rate, optionally for one region."""
     L = served_layers(spark, raw_dir)
     return A.overview_kpis(L.fact, L.enriched, region)
 
 
 def top_countries(spark: SparkSession, raw_dir: str, region: str | None = None,
                   k: int = 50) -> DataFrame:
+    """Locations with most cumulative cases in their vaccination snapshot."""
     L = served_layers(spark, raw_dir)
     return A.top_snapshot(L.latest_vaccinated, L.enriched, region, k)
 
 
 def cases_ranking(spark: SparkSession, raw_dir: str, region: str | None = None,
                   k: int = 10) -> DataFrame:
+    """Top locations by cases over the whole series."""
     L = served_layers(spark, raw_dir)
     return A.rank_cases(L.fact, L.enriched, region, k)
 
 
 def mortality_ranking(spark: SparkSession, raw_dir: str, region: str | None = None,
                       k: int = 10) -> DataFrame:
+    """Top locations by deaths per 100,000 inhabitants."""
     L = served_layers(spark, raw_dir)
     return A.rank_mortality(L.fact, L.enriched, region, k)
 
 
 def incidence_ranking(spark: SparkSession, raw_dir: str, region: str | None = None,
                       k: int = 10) -> DataFrame:
+    """Top locations by cases per 100,000 inhabitants."""
     L = served_layers(spark, raw_dir)
     return A.rank_incidence(L.fact, L.enriched, region, k)
 
 
 def trends(spark: SparkSession, raw_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
+    """Seven-row rolling cases, deaths and doses by day for chosen locations."""
     return A.country_trends(served_layers(spark, raw_dir).trend, codes)
 
 
 def profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every location's snapshot, mortality rate and feed metadata."""
     L = served_layers(spark, raw_dir)
     return A.country_profile(L.latest_vaccinated, L.enriched)
 
 
 def members(spark: SparkSession, raw_dir: str, prefix: str = A.DEFAULT_PREFIX,
             continents: Sequence[str] = A.AMERICAS_CONTINENTS) -> DataFrame:
+    """Codes of a region, by feed region prefix or, failing that, fact continent."""
     L = served_layers(spark, raw_dir)
     return A.region_members(L.enriched, L.fact, prefix, continents)
 
 
 def region_overview(spark: SparkSession, raw_dir: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
+    """Headline figures restricted to the members of one region."""
     L = served_layers(spark, raw_dir)
     return A.region_kpis(L.fact, A.region_members(L.enriched, L.fact, prefix))
 
 
 def trend_comparison(spark: SparkSession, raw_dir: str, names: Sequence[str] | None = None,
                      prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
+    """Seven-row case sums by day for named locations of a region."""
     L = served_layers(spark, raw_dir)
     return A.compare_trends(L.trend, A.region_members(L.enriched, L.fact, prefix), names)
 
 
 def vaccination_infection(spark: SparkSession, raw_dir: str,
                           prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
+    """Infected share of the population against full coverage, per location."""
     L = served_layers(spark, raw_dir)
     return A.vaccination_vs_infection(L.latest_vaccinated, L.enriched, prefix)
 
 
 def coverage(spark: SparkSession, raw_dir: str, name: str | None = None,
              prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
+    """Daily full-vaccination coverage capped at 100 for a region's locations."""
     L = served_layers(spark, raw_dir)
     return A.coverage_series(L.fact, A.region_members(L.enriched, L.fact, prefix), name)
 
 
 def subregions(spark: SparkSession, raw_dir: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
+    """Coverage and per-100k totals per subregion of a region."""
     L = served_layers(spark, raw_dir)
     return A.compare_subregions(L.fact, L.latest_vaccinated, L.enriched, prefix)
 
 
 def pivot_trends(spark: SparkSession, raw_dir: str, measure: str = "new_cases_7d",
                  codes: Sequence[str] | None = None) -> DataFrame:
+    """Wide date-by-location matrix of a trend measure."""
     return A.pivot_series(served_layers(spark, raw_dir).trend, measure, codes=codes)
 
 
 # Monitoring -----------------------------------------------------------------------------
 
 def continent_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily totals and reporting locations per continent."""
     return quality.continent_daily_totals(served_layers(spark, raw_dir).fact)
 
 
 def population_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Locations whose feed and indicator populations disagree."""
     return quality.population_mismatch(served_layers(spark, raw_dir).enriched)
 
 
 def last_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Last day each source reported a value, per location."""
     return quality.last_reported_dates(served_layers(spark, raw_dir).fact)
 
 
 def peak_weeks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Day and value of each location's peak seven-row case sum."""
     return quality.peak_week(served_layers(spark, raw_dir).fact)
 
 
 def gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reporting span, missing days and longest gap per location."""
     return quality.reporting_gaps(served_layers(spark, raw_dir).cases)
 
 
 def coverage_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many case days each other source covers, per location."""
     L = served_layers(spark, raw_dir)
     return quality.source_coverage(L.cases, L.tests, L.hospital, L.vaccination)
 
 
 def corrections(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Locations with negative daily case or death corrections."""
     return quality.negative_corrections(served_layers(spark, raw_dir).cases)
 
 
 def cumulative_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Breaks of cumulative = previous cumulative + new cases, per location."""
     return quality.cumulative_consistency(served_layers(spark, raw_dir).cases)
 
 
 def duplicate_case_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Location-day keys delivered more than once in the raw case extract."""
     return silver.duplicate_keys(Layers(spark, raw_dir).raw(T.CASES))
 
 
 def null_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows with a missing code or date per raw daily table."""
     return quality.null_key_counts(Layers(spark, raw_dir).daily_raws())
 
 
 def indicator_numbers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Numbers recovered from the indicator columns that arrive as text."""
     return quality.scrubbed_indicator_numbers(Layers(spark, raw_dir).raw(T.INDICATORS))
 
 
 def case_preview(spark: SparkSession, raw_dir: str, n: int = 5) -> DataFrame:
+    """The first rows of the silver case panel in key order."""
     return quality.preview(served_layers(spark, raw_dir).cases, n)
 
 
 def incidence_quantiles(spark: SparkSession, raw_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of daily cases per 100k, per continent."""
     return A.incidence_quantiles(served_layers(spark, raw_dir).fact, accuracy)
 
 
 # Profiling ------------------------------------------------------------------------------
 
 def shape(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row count, column count and column types of the raw tables."""
     return profiling.profile_shape(Layers(spark, raw_dir).profiled_raws())
 
 
 def nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing values (NULL or NaN) per column of the raw tables."""
     return profiling.profile_nulls(Layers(spark, raw_dir).profiled_raws())
 
 
 def duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows repeating an earlier row, per raw table."""
     return profiling.profile_duplicates(Layers(spark, raw_dir).profiled_raws())
 
 
 def numeric_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max per numeric column."""
     return profiling.profile_numeric(Layers(spark, raw_dir).profiled_raws())
 
 
 def approx_numeric_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Numeric column summaries with sketch-based quartiles."""
     return profiling.profile_numeric(Layers(spark, raw_dir).profiled_raws(), approximate=True)
 
 
 def text_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, distinct count and most frequent value per text column."""
     return profiling.profile_categorical(Layers(spark, raw_dir).profiled_raws())
 
 
 def table_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One combined profiling report over the raw tables."""
     return profiling.profile_tables(Layers(spark, raw_dir).profiled_raws())
 
 
 def distinct_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate number of distinct location codes per raw table."""
     L = Layers(spark, raw_dir)
     names = (*T.DAILY_TABLES, T.INDICATORS, T.POLICY)
     return profiling.approx_distinct_codes({n: L.raw(n) for n in names})
@@ -319,6 +357,7 @@ def distinct_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Policy ---------------------------------------------------------------------------------
 
 def policy_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every distinct numeric policy date with the day it encodes."""
     return policy.decode_dates(Layers(spark, raw_dir).raw(T.POLICY))
 
 
@@ -333,10 +372,12 @@ def policy_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def policy_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Policy rows ingested more than 30 days late, per location."""
     return policy.late_arrivals(Layers(spark, raw_dir).policy_clean)
 
 
 def stringency_vs_cases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly mean policy stringency beside the week's new cases."""
     return policy.weekly_stringency_vs_cases(Layers(spark, raw_dir).policy_latest,
                                              served_layers(spark, raw_dir).fact)
 
