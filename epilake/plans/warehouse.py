@@ -177,13 +177,14 @@ class Warehouse:
         """Write the rows of some buckets of a table and publish them; returns rows written.
 
         ``df`` holds the complete new content of the ``touched`` buckets (all buckets
-        when None); the other buckets keep their current files.  Rows are grouped by
-        bucket (one bucket per task, bounded because each bucket is a hash share of the
-        locations) and sorted by ``sort`` inside it.
+        when None); the other buckets keep their current files.  Rows are range
+        partitioned by bucket and code and sorted by ``sort`` inside each bucket.
         """
         path = self.version_path(layer, table, run_id)
         out = df.withColumn("_bucket", bucket_of(F.col("iso_code")))
-        out = out.repartition("_bucket")
+        # Range partitioning on (bucket, code): a task writes a contiguous run of
+        # buckets (few files per bucket), and a large bucket is split across tasks.
+        out = out.repartitionByRange("_bucket", "iso_code")
         if sort:
             out = out.sortWithinPartitions("_bucket", *sort)
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
