@@ -198,3 +198,16 @@ def testing_positivity_weekly(fact: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("new_cases"), F.lit(0))).cast("bigint").alias("new_cases"),
         F.when(tests != 0, F.sum(F.coalesce(F.col("new_cases"), F.lit(0))) / tests)
         .alias("cases_per_test")))
+
+
+def hospital_pressure_lag(fact: DataFrame, lags: tuple[int, ...] = (7, 14)) -> DataFrame:
+    """Per location and day with hospital patients: the seven-row case sum now and ``lags`` rows earlier.
+
+    Puts hospital load beside the case wave that preceded it.  Lags count report rows,
+    like the rolling sums; the per-location window is bounded by the days covered.
+    """
+    w = Window.partitionBy("iso_code").orderBy("date")
+    lagged = {f"new_cases_7d_lag{k}": F.lag("new_cases_7d", k).over(w) for k in lags}
+    return (fact.select("iso_code", "date", "hosp_patients", "new_cases_7d")
+            .withColumns(lagged)
+            .where(F.col("hosp_patients").isNotNull()))

@@ -287,3 +287,11 @@ seq AS (SELECT *, lag(level) OVER (PARTITION BY iso_code, measure ORDER BY date)
         FROM long WHERE level IS NOT NULL)
 SELECT iso_code, measure, date, previous_level, level FROM seq
 WHERE previous_level IS NOT NULL AND level <> previous_level"""
+
+HOSPITAL_PRESSURE_LAG_SQL = f"""
+SELECT * FROM (
+  SELECT iso_code, date, hosp_patients, new_cases_7d,
+    lag(new_cases_7d, 7) OVER (PARTITION BY iso_code ORDER BY date) AS new_cases_7d_lag7,
+    lag(new_cases_7d, 14) OVER (PARTITION BY iso_code ORDER BY date) AS new_cases_7d_lag14
+  FROM ({FACT_SQL}) f) x
+WHERE hosp_patients IS NOT NULL"""

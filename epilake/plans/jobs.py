@@ -396,3 +396,8 @@ def testing_positivity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def policy_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days each location changed a policy level, per measure, with the level before."""
     return policy.change_points(Layers(spark, raw_dir).policy_latest)
+
+
+def hospital_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hospital patients beside the seven-row case sum now, 7 and 14 report rows earlier."""
+    return quality.hospital_pressure_lag(served_layers(spark, raw_dir).fact)
