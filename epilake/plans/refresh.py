@@ -1,10 +1,11 @@
 """Full refresh of the warehouse: raw inputs → bronze → silver → gold, restartable.
 
-Each layer is read back from its committed Parquet version before the next layer is
-built, so the lineage of every job is cut at a durable table in the shared folder and
-a lost executor only recomputes the current layer.  The fact is written range-clustered
-by ``(iso_code, date)`` so that reads of a location or a date range skip unrelated row
-groups through Parquet min/max statistics.
+Bronze copies and silver builds read the raw Parquet inputs; gold builds read the
+committed silver and gold versions back, so the lineage of every gold job is cut at a
+durable table in the shared folder and a lost executor only recomputes the current
+table.  Independent tables are written concurrently in dependency waves.  The fact is
+written range-clustered by ``(iso_code, date)`` so that reads of a location or a date
+range skip unrelated row groups through Parquet min/max statistics.
 """
 
 from __future__ import annotations

@@ -1,11 +1,13 @@
 """Layered table storage with atomic table replacement.
 
 A table is a folder of Parquet versions, ``<root>/<layer>/<table>/v-<run id>``.  A
-version becomes visible only when a commit record naming it is appended to
-``<root>/_commits``; readers resolve each table to its newest committed version.  A run
-that stops half-way therefore never exposes a half-written version, and a resumed run
-with the same run id rewrites its own unfinished versions in place and skips the
-tables it already committed.
+version becomes visible only when a commit record naming it is appended to the table's
+log, ``<root>/_commits/<layer>/<table>``; readers resolve each table to its newest
+committed version.  A run that stops half-way therefore never exposes a half-written
+version, and a resumed run with the same run id rewrites its own unfinished versions
+in place and skips the tables it already committed.  Tables kept up to date by small
+batches are stored in location-hash buckets; their versions hold only the buckets a
+batch changed, and the commit record maps every bucket to the folder holding it.
 
 Everything goes through Spark readers and writers, so the root may be any Hadoop file
 system URI.  By default the root lives under the session's ``spark.checkpoint.dir``,
@@ -29,13 +31,13 @@ from pyspark.sql.utils import AnalysisException
 COMMIT_SCHEMA = ("layer string, table_name string, path string, row_count bigint, "
                  "run_id string, seq bigint, committed_at timestamp, source string, "
                  "layout string")
+RUN_SCHEMA = "run_id string, status string, seq bigint"
 BUCKETS = 64
 
 
 def bucket_of(code) -> "F.Column":
     """Storage bucket of a location code (stable hash), used by incrementally kept tables."""
     return F.pmod(F.xxhash64(code), F.lit(BUCKETS)).cast("int")
-RUN_SCHEMA = "run_id string, status string, seq bigint"
 
 
 def shared_dir(spark: SparkSession) -> str:
