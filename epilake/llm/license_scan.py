@@ -79,7 +79,11 @@ class TemplateIndex:
                 self.prefixes[word].append((number, position))
 
     def matches(self, block: list[bytes]) -> list[tuple[str, float]]:
-        """Labels and containments of the templates that the block holds."""
+        """Labels and containments of the templates that the block holds.
+
+        Of two that match, one whose shared words are all among the other's says nothing
+        of its own and is left out: a notice for version 3 is none for version 2.
+        """
         present = set(block)
         shared = sorted(present & self.order.keys(), key=self.order.__getitem__)
         found = {}
@@ -90,9 +94,10 @@ class TemplateIndex:
                     continue
                 if 1 + min(len(own) - position - 1, len(shared) - at - 1) < needed:
                     continue
-                overlap = len(present.intersection(own))
-                found[number] = (label, overlap / len(own)) if overlap >= needed else None
-        return [f for f in found.values() if f]
+                overlap = present.intersection(own)
+                found[number] = (label, len(overlap) / len(own), overlap) if len(overlap) >= needed else None
+        held = [f for f in found.values() if f]
+        return [(label, share) for label, share, words in held if not any(words < other for *_, other in held)]
 
     def blocks(self, text: bytes) -> Iterator[tuple[int, list[bytes]]]:
         """Blocks of a text with the number of words before each."""
