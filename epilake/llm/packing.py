@@ -35,7 +35,7 @@ class WordEncoder:
     encoded once and remembered, up to ``remember`` words at a time.
     """
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -54,12 +54,13 @@ class WordEncoder:
         if len(self.known) > self.remember:
             self.known = {}
         new = list(set(words).difference(self.known))
-        ids = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        at = 0
-        for word, own in zip(new, ids):
-            self.known[word] = packed[at:at + ID_BYTES * len(own)]
-            at += ID_BYTES * len(own)
+        texts = [w.decode() for w in new]
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+        # One text of all new words costs half of one text each; offsets part its ids again.
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        packed = np.array(found.ids, "<u4").tobytes()
+        cuts = (ID_BYTES * np.searchsorted([o[0] for o in found.offsets], starts)).tolist()
+        self.known.update(zip(new, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
 
 
 @functools.lru_cache(maxsize=1)
