@@ -14,6 +14,7 @@ import functools
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import chain
 
 import numpy as np
@@ -44,16 +45,21 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def learn(self, words: list[bytes]) -> None:
-        if len(self.known) > self.remember:
-            self.known = {}
-        new = list(set(words).difference(self.known))
+        ids = list(map(self.known.get, words))
+        holes, at = [], -1
+        with suppress(ValueError):
+            while True:
+                at = ids.index(None, at + 1)
+                holes.append(at)
+        if holes:
+            if len(self.known) > self.remember:
+                self.known = {}
+            self.learn(list({words[at] for at in holes}))
+            for at in holes:
+                ids[at] = self.known[words[at]]
+        return b"".join(ids)
+
+    def learn(self, new: list[bytes]) -> None:
         texts = [w.decode() for w in new]
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         # One text of all new words costs half of one text each; offsets part its ids again.
