@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import string
 import uuid
+from contextlib import suppress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,3 +54,39 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Token ids are packed as little-endian numbers of so many bytes.
+ID_BYTES = 4
+
+
+class WordMemory:
+    """Packed token ids of words, each encoded once and remembered.
+
+    At most about ``remember`` words are held at a time.
+    """
+
+    def __init__(self, remember: int = 1_000_000):
+        self.remember, self.known = remember, {}
+
+    def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and where each word's ids begin, with the end."""
+        raise NotImplementedError
+
+    def encode(self, words: list[bytes]) -> bytes:
+        ids = list(map(self.known.get, words))
+        holes, at = [], -1
+        with suppress(ValueError):
+            while True:
+                at = ids.index(None, at + 1)
+                holes.append(at)
+        if holes:
+            if len(self.known) > self.remember:
+                self.known = {}
+            new = list({words[at] for at in holes})
+            found, starts = self.learn([w.decode() for w in new])
+            packed, cuts = found.astype("<u4").tobytes(), (ID_BYTES * starts).tolist()
+            self.known.update(zip(new, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
+            for at in holes:
+                ids[at] = self.known[words[at]]
+        return b"".join(ids)

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.llm import (exact_dedup, kneser_ney, license_scan, main_text, packing, pivot_index, resampling, simhash,
-                         toxicity)
+from epilake.llm import (exact_dedup, kneser_ney, license_scan, main_text, packing, pieces, pivot_index, resampling,
+                         simhash, toxicity)
 from epilake.llm.common import fold_of
 from epilake.sources.tables import read_table
 
@@ -104,3 +104,10 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(named, noticed)), ",").alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they decode to."""
+    path = tokenizer("piece_bpe_32k.model")
+    found = pieces.encode_pieces(read_table(spark, folder, "documents"), path)
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", pieces.decode_pieces("ids", path).alias("text"))

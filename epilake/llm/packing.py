@@ -14,7 +14,6 @@ import functools
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from contextlib import suppress
 from itertools import chain
 
 import numpy as np
@@ -23,50 +22,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.common import as_bytes, text_or_empty
+from epilake.llm.common import ID_BYTES, WordMemory, as_bytes, text_or_empty
 
-ID_BYTES = 4
 SCHEMA = ("doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-class WordEncoder:
-    """Token ids of whole texts, packed as little-endian 32-bit numbers.
+class WordEncoder(WordMemory):
+    """For tokenizers whose tokens never reach across white space."""
 
-    For tokenizers whose tokens never reach across white space: every distinct word is
-    encoded once and remembered, up to ``remember`` words at a time.
-    """
-
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.remember, self.known = remember, {}
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        ids = list(map(self.known.get, words))
-        holes, at = [], -1
-        with suppress(ValueError):
-            while True:
-                at = ids.index(None, at + 1)
-                holes.append(at)
-        if holes:
-            if len(self.known) > self.remember:
-                self.known = {}
-            self.learn(list({words[at] for at in holes}))
-            for at in holes:
-                ids[at] = self.known[words[at]]
-        return b"".join(ids)
-
-    def learn(self, new: list[bytes]) -> None:
-        texts = [w.decode() for w in new]
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+
+    def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text of all new words costs half of one text each; offsets part its ids again.
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        packed = np.array(found.ids, "<u4").tobytes()
-        cuts = (ID_BYTES * np.searchsorted([o[0] for o in found.offsets], starts)).tolist()
-        self.known.update(zip(new, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(w) + 1 for w in words])
+        return np.array(found.ids), np.searchsorted([o[0] for o in found.offsets], starts)
 
 
 @functools.lru_cache(maxsize=1)
@@ -160,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         end, number = end_id.to_bytes(ID_BYTES, "little"), TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
-                packer.add(doc, encoder.encode(text) + end)
+                packer.add(doc, encoder.encode(text.split()) + end)
                 if len(packer.ready) >= 500:
                     yield _rows(sequences := packer.take(), number)
                     number += len(sequences)
