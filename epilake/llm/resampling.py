@@ -80,7 +80,7 @@ def kth_largest(values: DataFrame, name: str, k: int, few: int = 10_000) -> floa
 
 
 def resample(docs: DataFrame, target: DataFrame, k: int | None = None, id_col: str = "doc_id",
-             text_col: str = "text", length: int = 100, margin: float = 10.0, seed: int = 7) -> DataFrame:
+             text_col: str = "text", length: int = 100, margin: float = 10.0, prior: float = 10.0, seed: int = 7) -> DataFrame:
     """One row per document: id, log_weight, sample_key, selected.
 
     ``target`` holds texts of the wanted kind under ``text_col``.  log_weight is the log
@@ -89,9 +89,9 @@ def resample(docs: DataFrame, target: DataFrame, k: int | None = None, id_col: s
     ``k`` largest keys are selected, with all rows tied for the last place.  Without
     ``k`` as many are drawn as there are documents whose weight is above ``-margin``,
     which are those that look like the target.  Empty and NULL texts have weight 0; an
-    empty target makes all weights 0; other columns are ignored.
+    empty target makes all weights 0; ``prior`` is that of ``log_ratio``; other columns are ignored.
     """
-    ratio = log_ratio(feature_counts(target, text_col), feature_counts(docs, text_col))
+    ratio = log_ratio(feature_counts(target, text_col), feature_counts(docs, text_col), prior)
 
     @F.arrow_udf("double")
     def weight(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

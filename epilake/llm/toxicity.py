@@ -152,6 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     sample, totals = training_sample(docs, labels, id_col, text_col, toxic_rows, ordinary_rows)
     toxic, ordinary, shared = class_words(sample, common, marking)
+    shared = [w for w in shared if w not in set(toxic + ordinary)]
     pad = [b"a", b"the"]  # a dictionary can't be empty
     difference = WindowDifference(b" %b " % b" ".join(toxic + shared + pad), b" %b " % b" ".join(ordinary + shared + pad))
 
