@@ -34,14 +34,26 @@ class PieceEncoder(WordMemory):
     """Whole texts by way of their words, and the steps of the scan."""
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__(remember=300_000)
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
         self.rank = {self.model.id_to_piece(i): self.model.get_score(i) for i in range(self.model.vocab_size())
                      if not (self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i))}
+        self.bytes = [self._bytes(i) for i in range(self.model.vocab_size())]
         self.follows = functools.lru_cache(1 << 20)(lambda a, b: self.merge(a + b) == [a, b])
 
+    def _bytes(self, piece: int) -> bytes:
+        """What a piece stands for."""
+        if self.model.is_control(piece):
+            return b""
+        text = self.model.id_to_piece(piece)
+        return bytes([int(text[3:5], 16)]) if self.model.is_byte(piece) else text.replace(MARK, " ").encode()
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of a whole sequence; encoding puts one space in front of it."""
+        return b"".join(map(self.bytes.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
+
     def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = self.model.encode(words, num_threads=1)
         return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
@@ -197,5 +209,6 @@ def decode_pieces(ids_col: str, model_path: str):
     @F.arrow_udf("string")
     def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array(piece_encoder(model_path).model.decode([x or [] for x in column.to_pylist()], num_threads=1), pa.string())
+            decode = piece_encoder(model_path).decode
+            yield pa.array((decode(ids.as_py() or []) for ids in column), pa.string())
     return text(ids_col)
