@@ -27,8 +27,8 @@ _DEC = "decimal(38,0)"
 
 # Date text accepted by the report panels: yyyy-MM-dd or yyyy/MM/dd, with the same
 # separator twice, optionally followed by a space and a time of day.
-_DATE_TEXT = r"^\d{4}([-/])\d{2}\1\d{2}( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
-_SERIAL_TEXT = r"^\d+$"
+_DATE_TEXT = r"^\d{4}([-/])\d{2}\1\d{2}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?\z"
+_SERIAL_TEXT = r"^\d+\z"
 # A plain decimal number: optional sign, digits with at most one point.
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 _PLAIN_SCRUBBED = r"^-?(\d+\.?\d*|\.\d+)$"
@@ -222,7 +222,7 @@ def epoch_to_date(n: Column | str) -> Column:
         .when(n >= F.lit(10 ** 18), _day_from_epoch(n, 86_400 * 10 ** 9))
         .when(n >= F.lit(10 ** 12), _day_from_epoch(n, 86_400 * 10 ** 3))
         .when(n >= F.lit(10 ** 9), _day_from_epoch(n, 86_400))
-        .otherwise(F.try_to_date(ymd, "yyyyMMdd"))
+        .when(n <= F.lit(99_991_231), F.try_to_date(ymd, "yyyyMMdd"))
     )
 
 

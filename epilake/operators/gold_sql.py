@@ -52,19 +52,11 @@ SELECT iso_code, date, country, continent, population,
   {percent_sql('people_vaccinated', 'population')} AS vaccinated_coverage_pct,
   {percent_sql('people_fully_vaccinated', 'population')} AS fully_vaccinated_coverage_pct,
   {percent_sql('total_boosters', 'population')} AS booster_coverage_pct
-FROM (
-  SELECT c.iso_code, c.date, c.country, c.continent, d.population,
-    c.new_cases, c.total_cases, c.new_deaths, c.total_deaths,
-    t.new_tests, t.new_tests_per_thousand, t.new_tests_smoothed, t.positive_rate,
-    h.icu_patients, h.icu_patients_per_million, h.hosp_patients, h.hosp_patients_per_million,
-    h.weekly_icu_admissions, h.weekly_hosp_admissions,
-    v.new_vaccinations, v.total_vaccinations, v.people_vaccinated, v.people_fully_vaccinated,
-    v.total_boosters
-  FROM ({SILVER_CASES_SQL}) c
-  LEFT JOIN ({SILVER_TESTS_SQL}) t ON t.iso_code = c.iso_code AND t.date = c.date
-  LEFT JOIN ({SILVER_HOSPITAL_SQL}) h ON h.iso_code = c.iso_code AND h.date = c.date
-  LEFT JOIN ({SILVER_VACCINATION_SQL}) v ON v.iso_code = c.iso_code AND v.date = c.date
-  LEFT JOIN ({DIM_COUNTRY_SQL}) d ON d.iso_code = c.iso_code) base"""
+FROM ({SILVER_CASES_SQL}) cases
+LEFT JOIN ({SILVER_TESTS_SQL}) tests USING (iso_code, date)
+LEFT JOIN ({SILVER_HOSPITAL_SQL}) hospital USING (iso_code, date)
+LEFT JOIN ({SILVER_VACCINATION_SQL}) vaccination USING (iso_code, date)
+LEFT JOIN ({DIM_COUNTRY_SQL}) country_indicators USING (iso_code)"""
 
 TREND_SQL = f"""
 SELECT iso_code, country, date, new_cases, new_cases_7d, new_cases_per_100k, new_deaths,

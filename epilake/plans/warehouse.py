@@ -170,6 +170,8 @@ class Warehouse:
         cur = self.current_version(layer, table)
         if cur is None:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
+        if cur.get("layout"):
+            return self.read_buckets(layer, table)
         return self.spark.read.parquet(cur["path"])
 
     # Bucketed tables: versions hold only the buckets they changed -----------------------

@@ -113,6 +113,19 @@ def test_incremental_batches_equal_a_full_build(spark, tmp_path):
     assert incremental.stored_fact(wh).count() == len(want) + 1
 
 
+def test_a_late_row_joins_a_refreshed_warehouse(spark, tmp_path):
+    raw, root = str(tmp_path / "raw"), str(tmp_path / "wh")
+    _raw_tables(spark, raw)
+    refresh.refresh_all_layers(spark, raw, root)
+    late = spark.createDataFrame([("BBB", "2021-03-20", 5.0)], "iso_code string, date string, new_cases double")
+    late = late.select(*[F.col(c) if c in late.columns else F.lit(None).cast(t).alias(c)
+                         for c, t in T.schema_columns(T.CASES)])
+    incremental.apply_batch(spark, Warehouse(spark, root), {T.CASES: late}, new_run_id())
+    fact = Warehouse(spark, root).read("gold", "fact_daily")
+    assert fact.count() == 21 and fact.where("new_cases = 5 AND iso_code = 'BBB'").count() == 2
+    assert Warehouse(spark, root).read("silver", "tests").count() == 2
+
+
 def test_clustered_fact_files_hold_narrow_key_ranges(spark, tmp_path):
     import glob
 
