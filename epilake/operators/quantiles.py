@@ -6,8 +6,9 @@ first reduced to ``(value, weight)`` pairs (a combinable count, so a value repea
 billions of times becomes one row before any shuffle), then range-partitioned by
 ``(group, value)``.  Each range partition computes running weights locally; a small
 table of per-partition totals turns them into global ranks; the rows whose rank
-interval holds a wanted position are picked with a broadcast of the (tiny) target
-list.  Memory per task is bounded by the range partition size, not by the group.
+interval holds a wanted position are picked by a join with the list of positions.
+Memory per task is bounded by the range partition size, not by the group.  The ranged
+pairs are checkpointed, because the totals and the ranks must see the same partitions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epilake.plans.warehouse import shared_dir
+
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
                     partitions: int | None = None) -> DataFrame:
@@ -31,8 +34,9 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
                 .agg(F.count(F.lit(1)).alias("_w")))
+    shared_dir(spark)
     ranged = (weighted.repartitionByRange(partitions, *groups, value)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
     # Running weight within each (group, range partition); the window key includes the
     # partition id, so it is evaluated on the range partitions with bounded size.
     local = Window.partitionBy(*groups, "_part").orderBy(value).rowsBetween(
@@ -43,8 +47,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         Window.unboundedPreceding, -1)
     offsets = (totals.withColumn("_offset", F.coalesce(F.sum("_pw").over(before), F.lit(0)))
                .withColumn("n", F.sum("_pw").over(Window.partitionBy(*groups))))
-    positioned = (ranked.join(F.broadcast(offsets.select(*groups, "_part", "_offset", "n")),
-                              [*groups, "_part"])
+    positioned = (ranked.join(offsets.select(*groups, "_part", "_offset", "n"), [*groups, "_part"])
                   .withColumn("_hi", F.col("_offset") + F.col("_cum_local"))
                   .withColumn("_lo", F.col("_hi") - F.col("_w")))
     # Wanted 0-based positions: floor and ceil of (n - 1) * q.
@@ -59,7 +62,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     targets = targets.select(*groups, "_qi", "_pos", "_k0", "_k1",
                              F.explode(F.array("_k0", "_k1")).alias("_k")).distinct()
     hits = (positioned.select(*groups, value, "_lo", "_hi")
-            .join(F.broadcast(targets), groups)
+            .join(targets, groups)
             .where((F.col("_lo") <= F.col("_k")) & (F.col("_k") < F.col("_hi")))
             .select(*groups, "_qi", "_pos", "_k0", "_k1", "_k", value))
     picked = hits.groupBy(*groups, "_qi", "_pos", "_k0").agg(

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from epilake.plans.warehouse import Warehouse
 from epilake.sources import delimited, formats, names, workbooks
 from epilake.sources import tables as T
 
@@ -45,6 +48,36 @@ def test_read_delimited_skips_long_lines_and_pads_short_ones(spark, tmp_path):
         (1.0, 2.0, 3.0), (4.0, 5.0, None), (None, None, None)]
 
 
+def test_read_delimited_keeps_quoted_text_whole(spark, tmp_path):
+    p = tmp_path / "t.csv"
+    p.write_text('v1.0,text\n1,"a, ""b""\nc"\n2,"x,y",\n3,"p,q","r,s",9\n"4,5"\n,NA\n6, z \n')
+    df = delimited.read_delimited(spark, str(p))
+    assert df.columns == ["v1.0", "text"]
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(
+        [("1", 'a, "b"\nc'), ("4,5", None), (None, None), ("6", " z ")], key=str)
+    assert df.count() == df.select("text").count() == 4
+
+
+def test_trailing_separators_make_a_line_too_long(spark, tmp_path):
+    p = tmp_path / "t.csv"
+    p.write_text("a;b;c\n1;x;\n2;y;3;\n3;y;3;;9\n")
+    assert [tuple(r) for r in delimited.read_delimited(spark, str(p)).collect()] == [(1.0, "x", None)]
+
+
+def test_damaged_workbook_is_refused(spark, tmp_path):
+    p = tmp_path / "t.xlsx"
+    p.write_bytes(b"PK\x03\x04 cut off")
+    with pytest.raises(ValueError, match="damaged workbook"):
+        delimited.read_delimited(spark, str(p))
+
+
+def test_repair_keeps_fields_without_a_header(spark):
+    df = spark.createDataFrame([("1;2;3",), ('4;"5;6"',)], "data string")
+    out = delimited.repair_single_column(df)
+    assert out.columns == ["data", "column_2", "column_3"]
+    assert sorted(map(tuple, out.collect())) == [("1", "2", "3"), ("4", "5;6", None)]
+
+
 def test_detect_separator_falls_back_to_semicolon():
     assert delimited.detect_separator("a|b|c") == "|"
     assert delimited.detect_separator("a\tb,c\td") == "\t"
@@ -83,6 +116,54 @@ def test_workbook_first_sheet_only_and_skipped_cells(spark, tmp_path):
     assert rows == sorted([("AAA", None, 1.5), ("b & c", 7.0, None), (None, None, None)], key=str)
 
 
+def test_workbook_rows_and_cells_without_references(spark, tmp_path):
+    rows = ['<row><c t="s"><v>0</v></c><c t="s"><v>1</v></c></row>',
+            '<row><c><v>5</v></c><c t="inlineStr"><is><t>x</t></is></c><c><v>9</v></c></row>', "<row/>"]
+    _xlsx(tmp_path / "book.xlsx", [rows], ["a", "b"])
+    df = workbooks.read_workbooks(spark, str(tmp_path / "book.xlsx"))
+    assert df.columns == ["source_file", "a", "b", "column_3"]
+    assert sorted((tuple(r)[1:] for r in df.collect()), key=str) == [(5.0, "x", 9.0), (None, None, None)]
+
+
+def test_workbook_tags_with_a_prefix(spark, tmp_path):
+    plain, prefixed = tmp_path / "plain.xlsx", tmp_path / "prefixed.xlsx"
+    _xlsx(plain, [['<row r="1"><c r="A1" t="s"><v>0</v></c></row>', '<row r="2"><c r="A2"><v>7</v></c></row>']],
+          ["a"])
+    with zipfile.ZipFile(plain) as old, zipfile.ZipFile(prefixed, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            if "sheet1" in name or "shared" in name:
+                text = re.sub("<(/?)", r"<\1x:", text).replace("xmlns=", "xmlns:x=")
+            new.writestr(name, text)
+    assert [tuple(r) for r in workbooks.read_workbooks(spark, str(prefixed)).collect()] == [
+        ("prefixed.xlsx", 7.0)]
+
+
+def test_workbooks_of_the_same_name_keep_their_own_headers(spark, tmp_path):
+    for folder, head in (("x", "a"), ("y", "b")):
+        (tmp_path / folder).mkdir()
+        _xlsx(tmp_path / folder / "t.xlsx",
+              [['<row r="1"><c r="A1" t="s"><v>0</v></c></row>', '<row r="2"><c r="A2"><v>1</v></c></row>']], [head])
+    df = workbooks.read_workbooks(spark, [str(tmp_path / f / "t.xlsx") for f in "xy"])
+    assert sorted(map(tuple, df.select("a", "b").collect()), key=str) == [(1.0, None), (None, 1.0)]
+
+
+def test_ingested_values(spark, tmp_path):
+    land = tmp_path / "land"
+    land.mkdir()
+    _xlsx(land / "Cases.xlsx", [[
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>',
+        '<row r="2"><c r="A2"><v>44197</v></c><c r="B2"><v>3</v></c></row>',
+        '<row r="3"><c r="A3" t="s"><v>2</v></c></row>']], ["Date", "New Cases", "2021/01/05"])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert [tuple(r) for r in formats.ingest_folder(spark, str(land), wh, "r1").collect()] == [("cases", 2, 2)]
+    assert sorted(map(tuple, wh.read("bronze", "cases").select("date", "new_cases").collect())) == [
+        ("2021-01-01", 3.0), ("2021-01-05", None)]
+    (land / "cases.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(ValueError, match="same table: cases"):
+        formats.ingest_folder(spark, str(land), wh, "r2")
+
+
 def test_detect_formats_by_signature(spark, tmp_path):
     _xlsx(tmp_path / "real.xlsx", [['<row r="1"><c r="A1"><v>1</v></c></row>']], [])
     (tmp_path / "text.xlsx").write_text("a,b\n1,2\n")
@@ -95,8 +176,6 @@ def test_detect_formats_by_signature(spark, tmp_path):
 
 
 def test_ingest_folder_fails_on_an_empty_folder(spark, tmp_path):
-    from epilake.plans.warehouse import Warehouse
-
     (tmp_path / "land").mkdir()
     (tmp_path / "land" / "notes.txt").write_text("nothing to load")
     try:
