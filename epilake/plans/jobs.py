@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators import analytics as A
-from epilake.operators import policy, profiling, quality, silver
+from epilake.operators import gold, policy, profiling, quality, silver
 from epilake.plans.pipeline import Layers
-from epilake.plans.refresh import clustered, refresh_all_layers, resume_refresh
-from epilake.plans.serving import served_layers
+from epilake.plans.refresh import clustered, raw_fingerprint, refresh_all_layers, resume_refresh
+from epilake.plans.serving import PANELS, served_layers
 from epilake.plans.warehouse import Warehouse, default_root, new_run_id
 from epilake.sources import tables as T
 
@@ -26,7 +26,7 @@ from epilake.sources import tables as T
 def _write(spark: SparkSession, raw_dir: str, layer: str, table: str, df: DataFrame,
            prepare=None) -> DataFrame:
     wh = Warehouse(spark, default_root(spark, raw_dir))
-    wh.write(df, layer, table, new_run_id(), prepare=prepare)
+    wh.write(df, layer, table, new_run_id(), prepare=prepare, source=raw_fingerprint(spark, raw_dir))
     return wh.read(layer, table)
 
 
@@ -86,14 +86,16 @@ def rejected_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Gold builds ----------------------------------------------------------------------------
 
 def daily_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build the gold daily fact and store it, replacing the previous version."""
-    return _write(spark, raw_dir, "gold", "fact_daily", Layers(spark, raw_dir).fact)
+    """Build the gold daily fact from the stored silver tables and store it range-clustered."""
+    stored = served_layers(spark, raw_dir, tables=PANELS)
+    fact = gold.build_daily_fact(stored.cases, stored.tests, stored.hospital, stored.vaccination,
+                                 stored.dim_country)
+    return _write(spark, raw_dir, "gold", "fact_daily", fact, prepare=clustered())
 
 
 def clustered_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the daily fact range-clustered by (iso_code, date) and read it back."""
-    return _write(spark, raw_dir, "gold", "fact_daily", Layers(spark, raw_dir).fact,
-                  prepare=clustered())
+    return daily_fact(spark, raw_dir)
 
 
 def trend(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -367,8 +369,12 @@ def policy_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def policy_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Latest version of each policy (location, day), stored as the merged policy table."""
-    return _write(spark, raw_dir, "silver", "policy_latest", Layers(spark, raw_dir).policy_latest)
+    """Merge the policy deliveries into the stored table of each (location, day)'s latest version."""
+    wh = Warehouse(spark, default_root(spark, raw_dir))
+    known = wh.current_version("silver", "policy_latest")
+    stored = wh.read("silver", "policy_latest") if known else None
+    merged = policy.merge_versions(stored, Layers(spark, raw_dir).policy_clean)
+    return _write(spark, raw_dir, "silver", "policy_latest", merged)
 
 
 def policy_delays(spark: SparkSession, raw_dir: str) -> DataFrame:

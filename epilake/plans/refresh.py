@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +45,8 @@ def clustered(keys: tuple[str, ...] = ("iso_code", "date"), max_records_per_file
 
 def write_clustered(df: DataFrame, path: str, keys: tuple[str, ...] = ("iso_code", "date"),
                     max_records_per_file: int = 5_000_000) -> None:
-    """Write ``df`` range-clustered and sorted by ``keys``; no folder per key value."""
-    (clustered(keys)(df).write.mode("overwrite")
+    """Write ``df`` to a new folder, range-clustered and sorted by ``keys``; no folder per key value."""
+    (clustered(keys)(df).write
      .option("maxRecordsPerFile", max_records_per_file).parquet(path))
 
 
@@ -62,34 +61,23 @@ def check_inputs(spark: SparkSession, raw_dir: str, names=BRONZE_TABLES) -> dict
     return inputs
 
 
-def _code_fingerprint() -> str:
-    """Hash of the library code that shapes the stored layers, so a code change rebuilds them."""
-    base = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for sub in ("functions", "operators", "plans", "sources"):
-        for f in sorted((base / sub).glob("*.py")):
-            digest.update(f.name.encode())
-            digest.update(f.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
+#: Raise it when a change of the builds changes what the stored layers hold.
+LAYERS_VERSION = 2
 
 
 def raw_fingerprint(spark: SparkSession, raw_dir: str, names=BRONZE_TABLES) -> str:
-    """Fingerprint of the raw inputs and of the code that builds the layers.
+    """Fingerprint of the raw inputs and of the version of the layers' builds.
 
-    The inputs are summarised by one aggregation over their file listing (count, total
-    size, newest change, path hash; file contents are not read), so stored layers can
-    tell whether they were built from the current inputs by the current code.
+    The inputs are summarised by one aggregation over their file listing (path, size and
+    time of every file; contents are not read), so stored layers can tell whether they
+    were built from the current inputs.
     """
     paths = [T.table_path(raw_dir, n) for n in names]
     row = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
-                F.max("modificationTime").cast("long").alias("mtime"),
-                F.sum(F.xxhash64("path") % 1_000_000_007).alias("paths"))
+           .agg(F.count(F.lit(1)).alias("n"),
+                F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"))
            .collect()[0])
-    text = f"{row.n}:{row.size}:{row.mtime}:{row.paths}:{CODE_FINGERPRINT}"
+    text = f"{row.n}:{row.files}:{LAYERS_VERSION}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -153,8 +141,9 @@ def refresh_all_layers(spark: SparkSession, raw_dir: str, root: str | None = Non
                        parallel_jobs: int = 4) -> DataFrame:
     """Full refresh; returns one row per written table: layer, table_name, row_count.
 
-    With the ``run_id`` of a stopped run, tables that run already committed are kept
-    and only the others are rebuilt.  ``only`` limits the run to some tables.  Tables
+    With the ``run_id`` of a stopped run, tables that run already committed from the same
+    inputs are kept and only the others are rebuilt.  ``only`` limits the run to some
+    tables; such a run is never resumed.  Tables
     are written in dependency waves, up to ``parallel_jobs`` Spark jobs at a time, so
     small tables do not leave the cluster idle.  Every version records the fingerprint
     of the raw inputs it was built from.  Gold views are published as temporary views
@@ -163,9 +152,10 @@ def refresh_all_layers(spark: SparkSession, raw_dir: str, root: str | None = Non
     wh = Warehouse(spark, root or default_root(spark, raw_dir))
     inputs = check_inputs(spark, raw_dir)
     source = raw_fingerprint(spark, raw_dir)
-    done = wh.committed_in_run(run_id, TABLES) if run_id else {}
+    done = wh.committed_in_run(run_id, TABLES, source) if run_id else {}
     run_id = run_id or new_run_id()
-    wh.mark_run(run_id, "started")
+    if only is None:
+        wh.mark_run(run_id, "started")
     steps = {(layer, table): (build, layout)
              for layer, table, build, layout in _steps(wh, inputs, now)}
     counts: dict[tuple[str, str], int] = {}

@@ -10,6 +10,7 @@ fact instead of re-cleaning and re-joining every raw extract.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from epilake.plans.refresh import raw_fingerprint, refresh_all_layers
 from epilake.plans.warehouse import Warehouse, default_root
 
+#: What the daily fact is built from.
+PANELS = [("silver", "cases"), ("silver", "tests"), ("silver", "hospital"),
+          ("silver", "vaccination"), ("silver", "dim_country")]
 SERVED = [
-    ("silver", "cases"), ("silver", "tests"), ("silver", "hospital"), ("silver", "vaccination"),
-    ("silver", "dim_country"), ("silver", "dim_country_metadata"),
+    *PANELS, ("silver", "dim_country_metadata"),
     ("gold", "fact_daily"), ("gold", "trend"), ("gold", "country_latest"),
     ("gold", "country_latest_vaccinated"), ("gold", "country_enriched"),
 ]
@@ -83,11 +86,12 @@ class ServedLayers:
 
 
 def served_layers(spark: SparkSession, raw_dir: str, root: str | None = None,
-                  check_freshness: bool = True) -> ServedLayers:
+                  check_freshness: bool = True,
+                  tables: Sequence[tuple[str, str]] | None = None) -> ServedLayers:
     """The stored layers for ``raw_dir``, rebuilding whatever is missing or stale first.
 
-    Freshness is judged by the fingerprint of the raw file listing and of the library
-    code.  Listing a very large raw folder costs time on every query; a deployment whose
+    With ``tables``, only these are checked and rebuilt.  Freshness is judged by the
+    fingerprint of the raw file listing.  Listing a very large raw folder costs time on every query; a deployment whose
     refresh runs on every delivery can pass ``check_freshness=False`` to serve whatever
     was published last (missing tables are still built).
     """
@@ -95,12 +99,12 @@ def served_layers(spark: SparkSession, raw_dir: str, root: str | None = None,
     source = raw_fingerprint(spark, raw_dir) if check_freshness else None
     wh.load_current()
     stale = set()
-    for layer, table in SERVED:
+    for layer, table in tables or SERVED:
         cur = wh.current_version(layer, table)
         if cur is None or (check_freshness and cur.get("source") != source):
             stale.add((layer, table))
     if stale:
-        refresh_all_layers(spark, raw_dir, wh.root, only=stale_with_dependants(stale))
+        refresh_all_layers(spark, raw_dir, wh.root, only=stale if tables else stale_with_dependants(stale))
         wh = Warehouse(spark, wh.root)
     return ServedLayers(wh)
 

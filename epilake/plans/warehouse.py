@@ -4,8 +4,7 @@ A table is a folder of Parquet versions, ``<root>/<layer>/<table>/v-<run id>``.
 version becomes visible only when a commit record naming it is appended to the table's
 log, ``<root>/_commits/<layer>/<table>``; readers resolve each table to its newest
 committed version.  A run that stops half-way therefore never exposes a half-written
-version, and a resumed run with the same run id rewrites its own unfinished versions
-in place and skips the tables it already committed.  Tables kept up to date by small
+version, and a resumed run with the same run id skips the tables it already committed.  Tables kept up to date by small
 batches are stored in location-hash buckets; their versions hold only the buckets a
 batch changed, and the commit record maps every bucket to the folder holding it.
 
@@ -20,6 +19,7 @@ import datetime as _dt
 import hashlib
 import json
 import os
+import posixpath
 import tempfile
 import time
 import uuid
@@ -43,11 +43,14 @@ def bucket_of(code) -> "F.Column":
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for durable intermediate data.
 
-    Reads ``spark.checkpoint.dir``.  Only in local mode, when it is unset, a fresh
+    Reads ``spark.checkpoint.dir``, else the folder given to ``setCheckpointDir``, in which
+    Spark makes a new subfolder for every session.  Only in local mode, when it is unset, a fresh
     temporary folder is taken and set as the checkpoint directory; on a cluster an
     unset value is an error, because a machine-local folder is not shared.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.getCheckpointDir():
+        d = posixpath.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     if d:
         return d.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -59,7 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def default_root(spark: SparkSession, raw_dir: str) -> str:
     """Warehouse root for one raw input folder, under the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:10]
+    where = raw_dir.rstrip("/") if ":/" in raw_dir else os.path.abspath(raw_dir)
+    tag = hashlib.sha1(where.encode()).hexdigest()[:10]
     base = os.path.basename(raw_dir.rstrip("/")) or "raw"
     return f"{shared_dir(spark)}/epilake/{base}-{tag}"
 
@@ -68,12 +72,16 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
+class ConcurrentUpdate(RuntimeError):
+    """Another writer published the table since this one read it; apply the batch again."""
+
+
 class Warehouse:
     """Versioned Parquet tables under one root, published through per-table commit logs.
 
     The commit records of a table live in ``<root>/_commits/<layer>/<table>``, so
     resolving a table reads only its own small log.  Resolved versions are cached in
-    the object and updated by its own commits.
+    the object and updated by its own commits; :meth:`reload` forgets them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,6 +89,10 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._current: dict[tuple[str, str], dict | None] = {}
 
+    def reload(self) -> None:
+        """Resolve every table anew, so that the commits of other writers are seen."""
+        self._current.clear()
+
     def _log(self, name: str, schema: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).json(f"{self.root}/{name}")
@@ -92,7 +104,8 @@ class Warehouse:
             f"{self.root}/{name}")
 
     def version_path(self, layer: str, table: str, run_id: str) -> str:
-        return f"{self.root}/{layer}/{table}/v-{run_id}"
+        """A new folder for a version of a table; no two calls give the same one."""
+        return f"{self.root}/{layer}/{table}/v-{run_id}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, layer: str, table: str, run_id: str,
               prepare=None, source: str | None = None) -> int:
@@ -107,7 +120,7 @@ class Warehouse:
         # Observe after the layout step: a range repartition samples its input in a
         # separate job, which would otherwise count the rows twice.
         laid_out = prepare(df) if prepare is not None else df
-        writer = laid_out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = laid_out.observe(obs, F.count(F.lit(1)).alias("rows")).write
         per_file = getattr(prepare, "max_records_per_file", None)
         if per_file:
             writer = writer.option("maxRecordsPerFile", per_file)
@@ -152,14 +165,14 @@ class Warehouse:
             d = r.asDict()
             self._current[(d.pop("layer"), d.pop("table_name"))] = d
 
-    def committed_in_run(self, run_id: str, tables) -> dict[tuple[str, str], dict]:
-        """Commits a run made, among the given (layer, table) pairs."""
+    def committed_in_run(self, run_id: str, tables, source: str) -> dict[tuple[str, str], dict]:
+        """Commits a run made from the inputs ``source``, among the given (layer, table) pairs."""
         out = {}
         for layer, table in tables:
             log = self._table_log(layer, table)
             if log is None:
                 continue
-            rows = (log.where(F.col("run_id") == run_id)
+            rows = (log.where((F.col("run_id") == run_id) & (F.col("source") == source))
                     .agg(F.max(F.struct("seq", "path", "row_count")).alias("c"))
                     .select("c.*").collect())
             if rows and rows[0]["path"]:
@@ -182,8 +195,10 @@ class Warehouse:
 
         ``df`` holds the complete new content of the ``touched`` buckets (all buckets
         when None); the other buckets keep their current files.  Rows are range
-        partitioned by bucket and code and sorted by ``sort`` inside each bucket.
+        partitioned by bucket and code and sorted by ``sort`` inside each bucket.  Raises
+        :class:`ConcurrentUpdate` if the table is no longer the version that was read.
         """
+        cur = self.current_version(layer, table)
         path = self.version_path(layer, table, run_id)
         out = df.withColumn("_bucket", bucket_of(F.col("iso_code")))
         # Range partitioning on (bucket, code): a task writes a contiguous run of
@@ -194,10 +209,13 @@ class Warehouse:
         obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         (out.observe(obs, F.count(F.lit(1)).alias("rows"),
                      F.collect_set("_bucket").alias("buckets"))
-         .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+         .write.partitionBy("_bucket").parquet(path))
         rows = int(obs.get["rows"])
         written = {int(b) for b in (obs.get["buckets"] or [])}
-        cur = self.current_version(layer, table)
+        self._current.pop((layer, table))
+        newest = self.current_version(layer, table)
+        if newest and newest["seq"] != (cur or {}).get("seq"):
+            raise ConcurrentUpdate(f"{layer}.{table} was published by another writer")
         paths = dict(json.loads(cur["layout"])["paths"]) if cur and cur.get("layout") else {}
         for b in (range(BUCKETS) if touched is None else touched):
             paths.pop(str(b), None)

@@ -91,5 +91,5 @@ def read_country_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Stage a DataFrame as Parquet, replacing what the path held."""
-    df.write.mode("overwrite").parquet(path)
+    """Stage a DataFrame as Parquet in a new folder; fails if the path exists."""
+    df.write.parquet(path)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from epilake.operators import gold, silver
 from epilake.plans import incremental, refresh, serving
-from epilake.plans.warehouse import Warehouse, new_run_id
+from epilake.plans.warehouse import ConcurrentUpdate, Warehouse, default_root, new_run_id
 from epilake.sources import tables as T
 
 
@@ -126,6 +127,44 @@ def test_a_late_row_joins_a_refreshed_warehouse(spark, tmp_path):
     assert Warehouse(spark, root).read("silver", "tests").count() == 2
 
 
+def test_writers_in_turn_keep_each_others_rows(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    stream, backfill = Warehouse(spark, root), Warehouse(spark, root)
+
+    def batch(code):
+        row = spark.createDataFrame([(code, "2021-03-20", 5.0)], "iso_code string, date string, new_cases double")
+        return {T.CASES: row.select(*[F.col(c) if c in row.columns else F.lit(None).cast(t).alias(c)
+                                      for c, t in T.schema_columns(T.CASES)])}
+
+    for writer, code in ((stream, "AAA"), (backfill, "BBB"), (stream, "CCC")):
+        incremental.apply_batch(spark, writer, batch(code), new_run_id())
+    assert {r.iso_code for r in Warehouse(spark, root).read("gold", "fact_daily").collect()} == {
+        "AAA", "BBB", "CCC"}
+    # A write merged with a version that is no longer the newest must not be published.
+    with pytest.raises(ConcurrentUpdate):
+        backfill.write_buckets(backfill.read("gold", "fact_daily"), "gold", "fact_daily", "late")
+
+
+def test_resume_after_the_inputs_changed(spark, tmp_path):
+    raw, root = str(tmp_path / "raw"), str(tmp_path / "wh")
+    _raw_tables(spark, raw)
+    wh, run = Warehouse(spark, root), new_run_id()
+    wh.mark_run(run, "started")
+    refresh.refresh_all_layers(spark, raw, root, run_id=run, only={("silver", "cases")})
+    _raw_tables(spark, raw, extra_case_rows=[{"iso_code": "CCC", "date": "2021-03-01"}])
+    refresh.resume_refresh(spark, raw, root)
+    assert Warehouse(spark, root).read("gold", "fact_daily").count() == 21
+    # A rebuild of some tables is no interrupted refresh.
+    refresh.refresh_all_layers(spark, raw, root, only={("silver", "tests")})
+    assert Warehouse(spark, root).unfinished_run() is None
+
+
+def test_roots_of_remote_inputs_do_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
+    before = default_root(spark, "s3a://bucket/raw")
+    monkeypatch.chdir(tmp_path)
+    assert default_root(spark, "s3a://bucket/raw/") == before
+
+
 def test_clustered_fact_files_hold_narrow_key_ranges(spark, tmp_path):
     import glob
 
