@@ -211,3 +211,47 @@ def hospital_pressure_lag(fact: DataFrame, lags: tuple[int, ...] = (7, 14)) -> D
     return (fact.select("iso_code", "date", "hosp_patients", "new_cases_7d")
             .withColumns(lagged)
             .where(F.col("hosp_patients").isNotNull()))
+
+
+def booster_uptake(fact: DataFrame) -> DataFrame:
+    """Per continent and Monday-started week: booster doses per hundred inhabitants.
+
+    Each location counts once a week, with the last row that has boosters and a
+    population, in that row's continent; nothing is carried over from other weeks.
+    """
+    week = F.date_sub(F.next_day(F.col("date"), "Mon"), 7)
+    last = F.max_by(F.struct("continent", "total_boosters", "population"), "date").alias("last")
+    return (fact.where(F.col("total_boosters").isNotNull() & (F.col("population") != 0))
+            .groupBy("iso_code", week.alias("week_start")).agg(last)
+            .groupBy("last.continent", "week_start")
+            .agg(F.count(F.lit(1)).alias("n_locations"),
+                 F.sum("last.total_boosters").cast("bigint").alias("boosters"),
+                 F.sum("last.population").cast("bigint").alias("population"))
+            .withColumn("booster_coverage_pct", percent("boosters", "population")))
+
+
+def case_fatality_by_wave(fact: DataFrame, span: int = 56) -> DataFrame:
+    """Per location and epidemic wave: first and last day, cases, deaths, deaths per hundred cases.
+
+    A new wave starts at each trough of the seven-row case sum: a row at least ``span``
+    days from the location's first and last day whose sum is below all of the ``span``
+    days before it and not above any of the ``span`` days after it.  The windows are per
+    location, which has one row a day.
+    """
+    location = Window.partitionBy("iso_code")
+    by_day = location.orderBy("day")
+    sums, day = F.col("new_cases_7d"), F.col("day")
+    before = F.min(sums).over(by_day.rangeBetween(-span, -1))
+    after = F.min(sums).over(by_day.rangeBetween(1, span))
+    trough = (sums.isNotNull() & (day >= F.min("day").over(location) + span)
+              & (day <= F.max("day").over(location) - span)
+              & F.coalesce(before > sums, F.lit(True)) & F.coalesce(after >= sums, F.lit(True)))
+    return (fact.select("iso_code", "date", "new_cases", "new_deaths", "new_cases_7d",
+                        F.unix_date("date").alias("day"))
+            .withColumn("trough", trough.cast("int"))
+            .withColumn("wave", (F.sum("trough").over(by_day) + 1).cast("int"))
+            .groupBy("iso_code", "wave")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.coalesce(F.sum("new_cases"), F.lit(0)).cast("bigint").alias("cases"),
+                 F.coalesce(F.sum("new_deaths"), F.lit(0)).cast("bigint").alias("deaths"))
+            .withColumn("deaths_per_100_cases", percent("deaths", "cases")))

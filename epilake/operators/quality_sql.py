@@ -295,3 +295,35 @@ SELECT * FROM (
     lag(new_cases_7d, 14) OVER (PARTITION BY iso_code ORDER BY date) AS new_cases_7d_lag14
   FROM ({FACT_SQL}) f) x
 WHERE hosp_patients IS NOT NULL"""
+
+BOOSTER_UPTAKE_SQL = f"""
+WITH ranked AS (
+  SELECT *, CAST(date_trunc('week', date) AS DATE) AS week_start,
+    row_number() OVER (PARTITION BY iso_code, date_trunc('week', date) ORDER BY date DESC) AS k
+  FROM ({FACT_SQL}) f WHERE total_boosters IS NOT NULL AND population <> 0),
+weekly AS (
+  SELECT continent, week_start, count(*) AS n_locations, sum(total_boosters) AS boosters,
+    sum(population) AS population
+  FROM ranked WHERE k = 1 GROUP BY ALL)
+SELECT *, {percent_sql("boosters", "population")} AS booster_coverage_pct FROM weekly"""
+
+CASE_FATALITY_BY_WAVE_SQL = f"""
+WITH fact AS MATERIALIZED ({FACT_SQL}),
+troughs AS (
+  SELECT t.iso_code, t.date FROM fact t
+  JOIN (SELECT iso_code, min(date) + 56 AS lo, max(date) - 56 AS hi FROM fact GROUP BY iso_code) r
+    ON r.iso_code = t.iso_code AND t.date BETWEEN r.lo AND r.hi
+  WHERE t.new_cases_7d IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM fact o WHERE o.iso_code = t.iso_code
+      AND ((o.date >= t.date - 56 AND o.date < t.date AND o.new_cases_7d <= t.new_cases_7d)
+        OR (o.date > t.date AND o.date <= t.date + 56 AND o.new_cases_7d < t.new_cases_7d)))),
+waves AS (
+  SELECT f.iso_code, f.date, any_value(f.new_cases) AS new_cases, any_value(f.new_deaths) AS new_deaths,
+    CAST(1 + count(t.date) AS INTEGER) AS wave
+  FROM fact f LEFT JOIN troughs t ON t.iso_code = f.iso_code AND t.date <= f.date
+  GROUP BY f.iso_code, f.date),
+sums AS (
+  SELECT iso_code, wave, min(date) AS start_date, max(date) AS end_date,
+    coalesce(sum(new_cases), 0) AS cases, coalesce(sum(new_deaths), 0) AS deaths
+  FROM waves GROUP BY iso_code, wave)
+SELECT *, {percent_sql("deaths", "cases")} AS deaths_per_100_cases FROM sums"""

@@ -407,3 +407,13 @@ def policy_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 def hospital_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hospital patients beside the seven-row case sum now, 7 and 14 report rows earlier."""
     return quality.hospital_pressure_lag(served_layers(spark, raw_dir).fact)
+
+
+def booster_uptake(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly booster coverage of each continent, weighted by population."""
+    return quality.booster_uptake(served_layers(spark, raw_dir).fact)
+
+
+def wave_fatality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Deaths per hundred cases in each epidemic wave of each location."""
+    return quality.case_fatality_by_wave(served_layers(spark, raw_dir).fact)

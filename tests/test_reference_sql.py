@@ -61,6 +61,8 @@ CASES = {
     "policy_latest": (jobs.policy_latest, Q.UPSERT_POLICY_MEASURES_SQL, False),
     "policy_delays": (jobs.policy_delays, Q.LATE_POLICY_ARRIVALS_SQL, False),
     "stringency_vs_cases": (jobs.stringency_vs_cases, Q.WEEKLY_STRINGENCY_VS_CASES_SQL, False),
+    "booster_uptake": (jobs.booster_uptake, Q.BOOSTER_UPTAKE_SQL, False),
+    "wave_fatality": (jobs.wave_fatality, Q.CASE_FATALITY_BY_WAVE_SQL, False),
     "duplicates": (jobs.duplicates, Q.PROFILE_DUPLICATES_SQL, False),
     "distinct_codes": (jobs.distinct_codes, Q.APPROX_DISTINCT_LOCATIONS_SQL, False),
     "shape": (jobs.shape, Q.PROFILE_SHAPE_SQL, False),
