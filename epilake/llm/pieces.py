@@ -38,10 +38,19 @@ class PieceEncoder(WordMemory):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
-        self.rank = {self.model.id_to_piece(i): self.model.get_score(i) for i in range(self.model.vocab_size())
-                     if not (self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i))}
-        self.bytes = [self._bytes(i) for i in range(self.model.vocab_size())]
-        self.follows = functools.lru_cache(1 << 20)(lambda a, b: self.merge(a + b) == [a, b])
+        self.follows = functools.lru_cache(1 << 17)(lambda a, b: self.merge(a + b) == [a, b])
+
+    # Tasks that only encode whole texts or only decode need one of these tables or none.
+    @functools.cached_property
+    def rank(self) -> dict[str, float]:
+        """Score of every piece that merging can make."""
+        return {self.model.id_to_piece(i): self.model.get_score(i) for i in range(self.model.vocab_size())
+                if not (self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i))}
+
+    @functools.cached_property
+    def spelled(self) -> list[bytes]:
+        """What every piece stands for."""
+        return [self._bytes(i) for i in range(self.model.vocab_size())]
 
     def _bytes(self, piece: int) -> bytes:
         """What a piece stands for."""
@@ -52,7 +61,7 @@ class PieceEncoder(WordMemory):
 
     def decode(self, ids: list[int]) -> str:
         """The text of a whole sequence; encoding puts one space in front of it."""
-        return b"".join(map(self.bytes.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
+        return b"".join(map(self.spelled.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
 
     def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = self.model.encode(words, num_threads=1)
