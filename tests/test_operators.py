@@ -234,3 +234,13 @@ def test_quality_queries(spark):
     assert (cons.rows, cons.checked, cons.breaks) == (4, 2, 1)
     neg = quality.negative_corrections(cases).collect()[0]
     assert (neg.neg_case_rows, neg.neg_case_sum, neg.neg_death_rows, neg.neg_death_sum) == (1, -1, 1, -2)
+
+
+def test_exact_quantiles_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(300_001).selectExpr("'a' AS g", "cast(id * 7919 % 300001 AS double) AS v")
+        row = exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()[0]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(row) == ("a", 300_001, 75_000.0, 150_000.0, 225_000.0)
