@@ -9,9 +9,11 @@ losing a match:
 * length: a block has at least ``needed`` words that occur in templates;
 * position: the words behind the first shared one must suffice on both sides.
 
-Blocks are lines; a line longer than two template lengths is read as overlapping blocks,
-so that a notice inside it lies whole in one.  Templates are few and travel with the
-task; the corpus is read in place, once for the frequencies and once for the join.
+Blocks are overlapping stretches of the whole text, wherever its lines break, so that a
+notice lies whole in one.  Inside a block that matches, the notice is the stretch of at
+most two template lengths that holds most of the template's words.  Templates are few and
+travel with the task; the corpus is read in place, once for the frequencies and once for
+the join.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ TEMPLATES = (
     ("cc-by-sa-4.0", "licensed under CC BY-SA 4.0"),
     ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0"),
     ("cc-by-long", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("all-rights-reserved", "Copyright. All rights reserved."),
+    ("all-rights-reserved", "All rights reserved."),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -60,7 +62,7 @@ class TemplateIndex:
     frequency: dict[bytes, int]
     containment: float
     order: dict[bytes, int] = field(init=False)
-    sets: list[tuple[str, list[bytes], int]] = field(init=False)
+    sets: list[tuple[str, list[bytes], int, int]] = field(init=False)
     prefixes: dict[bytes, list[tuple[int, int]]] = field(init=False)
 
     def __post_init__(self):
@@ -74,39 +76,63 @@ class TemplateIndex:
             self.longest = max(self.longest, len(words))
             own = sorted(set(words), key=self.order.__getitem__)
             needed = max(1, ceil(self.containment * len(own) - 1e-9))
-            self.sets.append((label, own, needed))
+            self.sets.append((label, own, needed, 2 * len(words)))
             for position, word in enumerate(own[:len(own) - needed + 1]):
                 self.prefixes[word].append((number, position))
 
-    def matches(self, block: list[bytes]) -> list[tuple[str, float]]:
-        """Labels and containments of the templates that the block holds.
-
-        Of two that match, one whose shared words are all among the other's says nothing
-        of its own and is left out: a notice for version 3 is none for version 2.
-        """
+    def matches(self, block: list[bytes]) -> list[int]:
+        """Numbers of the templates that the block holds."""
         present = set(block)
         shared = sorted(present & self.order.keys(), key=self.order.__getitem__)
         found = {}
         for at, word in enumerate(shared):
             for number, position in self.prefixes.get(word, ()):
-                label, own, needed = self.sets[number]
+                _, own, needed, _ = self.sets[number]
                 if number in found or len(shared) < needed:
                     continue
                 if 1 + min(len(own) - position - 1, len(shared) - at - 1) < needed:
                     continue
-                overlap = present.intersection(own)
-                found[number] = (label, len(overlap) / len(own), overlap) if len(overlap) >= needed else None
-        held = [f for f in found.values() if f]
-        return [(label, share) for label, share, words in held if not any(words < other for *_, other in held)]
-
-    def blocks(self, text: bytes) -> Iterator[tuple[int, list[bytes]]]:
-        """Blocks of a text with the number of words before each."""
-        before, step = 0, self.longest
-        for line in text.split(b"\n"):
-            words = words_of(line)
-            for at in range(0, max(len(words) - step, 1), step):
-                yield before + at, words[at:at + 2 * step]
-            before += len(words)
+                found[number] = len(present.intersection(own)) >= needed
+        return [number for number, held in found.items() if held]
+
+    def stretches(self, block: list[bytes], number: int) -> Iterator[tuple[int, int, frozenset[bytes]]]:
+        """Start, length and template words of each stretch of the block that holds the template."""
+        _, own, needed, span = self.sets[number]
+        places = [(at, word) for at, word in enumerate(block) if word in own]
+        for i, (start, _) in enumerate(places):
+            words, end = set(), start
+            for at, word in places[i:]:
+                if at >= start + span:
+                    break
+                if word not in words:
+                    words.add(word)
+                    end = at
+            if len(words) >= needed:
+                yield start, end + 1 - start, frozenset(words)
+
+    def notices(self, text: list[bytes]) -> list[tuple[str, int, int, float]]:
+        """Label, words before, length and containment of the notices in a text, in text order.
+
+        Of two in one place, one whose shared words are all among the other's says nothing
+        of its own and is left out: a notice for version 3 is none for version 2.  Where
+        both share the same words, the template that is held more fully counts.
+        """
+        half, found = 2 * self.longest, set()
+        for before in range(0, max(len(text) - half, 1), half):
+            block = text[before:before + 2 * half]
+            for number in self.matches(block):
+                label, own, *_ = self.sets[number]
+                found.update((label, before + at, size, len(words) / len(own), words)
+                             for at, size, words in self.stretches(block, number))
+        kept = defaultdict(list)
+        for notice in sorted(found, key=lambda n: (-len(n[4]), -n[3], n[2], n[1], n[0])):
+            label, at, size, share, words = notice
+            near = (n for cell in range(at // half - 1, at // half + 2) for n in kept.get(cell, ()))
+            if not any(at < start + length and start < at + size
+                       and (words < other or words == other and share < most or label == name)
+                       for name, start, length, most, other in near):
+                kept[at // half].append(notice)
+        return sorted((notice[:4] for own in kept.values() for notice in own), key=lambda n: (n[1], n[0]))
 
 
 def phrase_places(words: list[bytes], phrases: list[tuple[str, list[bytes]]]) -> list[dict]:
@@ -160,9 +186,9 @@ def find_license_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 words = words_of(text)
                 sizes.append(len(words))
                 places.append(phrase_places(words, named))
-                blocks = index.blocks(text) if not triggers.isdisjoint(words) else ()
-                found.append([{"label": label, "word": at, "words": len(block), "containment": share}
-                              for at, block in blocks for label, share in index.matches(block)])
+                notices = index.notices(words) if not triggers.isdisjoint(words) else ()
+                found.append([{"label": label, "word": at, "words": size, "containment": share}
+                              for label, at, size, share in notices])
             place = pa.struct([("label", pa.string()), ("word", pa.int64())])
             match = pa.struct([*place, ("words", pa.int64()), ("containment", pa.float64())])
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(places, pa.list_(place)),
