@@ -80,10 +80,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every document under a bigram model of four fifths of them."""
+    """Log probability of every document under a trigram model of four fifths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold_of("doc_id", 5) == 1
-    model = kneser_ney.train(docs.where(~held_out))
+    model = kneser_ney.train(docs.where(~held_out), order=3)
     return (kneser_ney.score_texts(docs, model)
             .select("doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known",
                     F.lit(model.tokens).cast("long").alias("train_tokens"), "lm.base_score", "lm.score"))

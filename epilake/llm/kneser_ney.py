@@ -1,12 +1,14 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and mapped by workers.
+"""Interpolated modified Kneser-Ney model, counted in Spark and mapped by workers.
 
-Training counts word pairs in every task, then merges them by the leading bits of the
-first word's hash, and words by those of their own.  Each shard is written to the shared
-folder as sorted hash arrays: the pairs with their counts, and the words with the
-figures that smoothing needs.  Workers map these files into memory and look hashes up by
-binary search, so a worker's own memory does not grow with the model.
+Training counts runs of ``order`` words in every task, then merges them by the leading bits
+of the hash of all but their last word.  Merged runs without their first word are those of
+the next lower order, which count how many different words precede them, and so on down to
+single words.  Each shard is written to the shared folder as sorted hash arrays: the runs
+with their counts, and their contexts with the figures that smoothing needs.  Workers map
+these files into memory and look hashes up by binary search, so a worker's own memory does
+not grow with the model.
 
-Texts are words followed by one end token; a begin mark is only ever a context.
+Texts are words followed by one end token; begin marks are only ever a context.
 """
 
 from __future__ import annotations
@@ -29,23 +31,31 @@ from epilake.llm.common import LOWER, as_bytes, new_folder, text_or_empty
 #: Hashes of the marks; words hold no white space, so none of them hashes these bytes.
 BEGIN, END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" begin ", b" end "))
 
-PAIR = np.dtype([("first", "<u8"), ("second", "<u8"), ("count", "<u8")])
-CONTEXT = np.dtype([("word", "<u8"), ("once", "<f4"), ("twice", "<f4"), ("more", "<f4")])
-SEEN = np.dtype([("word", "<u8"), ("count", "<u8"), ("left", "<f4")])
-#: count: occurrences as a token; once, twice, more: different successors seen so often;
-#: left: different predecessors.
-WORD = np.dtype([("count", "<u8"), ("once", "<f4"), ("twice", "<f4"), ("more", "<f4"), ("left", "<f4")])
+#: Sum of the counts that follow a context; different successors counted once, twice, more often.
+CONTEXT = np.dtype([("total", "<f4"), ("once", "<f4"), ("twice", "<f4"), ("more", "<f4")])
+#: count: occurrences as a token; left: different predecessors.
+WORD = np.dtype([("count", "<u8"), ("left", "<u8")])
+#: Runs of words on their way to a shard: its distinct words, and the runs as places in them.
+RUNS = "shard int, words binary, places binary, count binary, left binary, figures array<double>"
+RUNS_ARROW = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("words", "places", "count", "left")),
+                        ("figures", pa.list_(pa.float64()))])
 
 
-def token_hashes(text: bytes) -> np.ndarray:
-    """Begin mark, the lower-cased words and the end token as 64-bit hashes."""
+def token_hashes(text: bytes, begins: int = 1) -> np.ndarray:
+    """Begin marks, the lower-cased words and the end token as 64-bit hashes."""
     words = text.translate(LOWER).split()
-    out = np.empty(len(words) + 2, np.uint64)
-    out[0], out[-1] = BEGIN, END
-    out[1:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    out = np.empty(begins + len(words) + 1, np.uint64)
+    out[:begins], out[-1] = BEGIN, END
+    out[begins:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     return out
 
 
+def runs_of(tokens: np.ndarray, order: int) -> list[np.ndarray]:
+    """The run of ``order`` tokens that ends at each word or end token, place by place."""
+    ends = np.flatnonzero(tokens != BEGIN)
+    return [tokens[ends - back] for back in range(order - 1, -1, -1)]
+
+
 def shard_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
@@ -63,39 +73,63 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) if len(values) else values
 
 
-def merge_pairs(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Sorted distinct pairs with their summed counts."""
-    order = np.lexsort((second, first))
-    first, second = first[order], second[order]
-    new = np.ones(len(first), bool)
-    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-    starts = np.flatnonzero(new)
-    out = np.empty(len(starts), PAIR)
-    out["first"], out["second"], out["count"] = first[starts], second[starts], _sums(count[order], starts)
-    return out
-
-
-def _shards_of(rows: np.ndarray, by: str, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Slices of rows sorted by ``by``, one for each shard that has any."""
-    shards, starts = np.unique(shard_of(rows[by], bits), return_index=True)
-    yield from zip(shards.tolist(), np.split(rows, starts[1:]))
-
-
-def _count_pairs(bits: int, batch_tokens: int):
+def context_keys(words: list[np.ndarray]) -> np.ndarray:
+    """Hash of the words before the last one."""
+    return functools.reduce(lambda one, two: pair_keys(one, two, 0), words[:-1])
+
+
+@dataclass
+class Runs:
+    """Distinct runs of words, sorted by key, with occurrences and different predecessors."""
+
+    keys: np.ndarray
+    words: list[np.ndarray]
+    count: np.ndarray
+    left: np.ndarray
+
+    @classmethod
+    def merge(cls, words: list[np.ndarray], count: np.ndarray, left: np.ndarray, bits: int) -> Runs:
+        keys = pair_keys(context_keys(words), words[-1], bits) if len(words) > 1 else words[0]
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+        first = order[starts]
+        return cls(keys[starts], [w[first] for w in words], _sums(count[order], starts), _sums(left[order], starts))
+
+    def packed(self, bits: int) -> Iterator[dict]:
+        """One row for each shard that has any."""
+        shards, starts = np.unique(shard_of(self.keys, bits), return_index=True)
+        for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(self.keys)]):
+            words, places = np.unique(np.concatenate([w[start:end] for w in self.words]), return_inverse=True)
+            kind = "<u2" if len(words) <= 1 << 16 else "<u4"
+            yield {"shard": shard, "words": words.tobytes(), "places": places.astype(kind).tobytes(),
+                   "count": self.count[start:end].tobytes(), "left": self.left[start:end].tobytes()}
+
+    @classmethod
+    def unpack(cls, table: pa.Table, order: int, bits: int) -> Runs:
+        """Merge the rows of one shard."""
+        parts = [[np.zeros(0, np.uint64)] * (order + 2)]
+        for row in table.select(["words", "places", "count", "left"]).to_pylist():
+            if row["words"]:
+                count, left = (np.frombuffer(row[n], "<u8") for n in ("count", "left"))
+                places = np.frombuffer(row["places"], f"<u{len(row['places']) // (order * len(count))}")
+                parts.append([*np.frombuffer(row["words"], "<u8")[places].reshape(order, -1), count, left])
+        *words, count, left = map(np.concatenate, zip(*parts))
+        return cls.merge(words, count, left, bits)
+
+
+def _count_runs(order: int, bits: int, batch_tokens: int):
     def packed(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate(texts)
-        inner = tokens[:-1] != END
-        first, second = tokens[:-1][inner], tokens[1:][inner]
-        for shard, rows in _shards_of(merge_pairs(first, second, np.ones(len(first), np.uint64)), "first", bits):
-            # Field by field, equal bytes stand together and compress well.
-            yield pa.record_batch([pa.array([shard], pa.int32())] + [pa.array([rows[f].tobytes()], pa.binary())
-                                                                     for f in PAIR.names], names=["shard", *PAIR.names])
+        words = runs_of(np.concatenate(texts), order)
+        ones = np.ones(len(words[0]), np.uint64)
+        for row in Runs.merge(words, ones, ones, bits).packed(bits):
+            yield pa.RecordBatch.from_pylist([row], schema=RUNS_ARROW)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for text in as_bytes(batch.column(0)):
-                held.append(token_hashes(text))
+                held.append(token_hashes(text, order - 1))
                 size += len(held[-1])
                 if size >= batch_tokens:
                     yield from packed(held)
@@ -105,10 +139,6 @@ def _count_pairs(bits: int, batch_tokens: int):
     return count
 
 
-def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
-
-
 def save_array(folder: str, name: str, values: np.ndarray) -> None:
     """Write an array to the shared folder; a task that runs again replaces its file."""
     store, path = fs.FileSystem.from_uri(folder)
@@ -131,52 +161,41 @@ def map_array(folder: str, name: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
-def _write_pairs(folder: str, bits: int):
-    """Merge one shard's pairs, write them, pass on what its words need."""
+def _figures(table: pa.Table, level: int, order: int, counts: np.ndarray) -> list[float]:
+    """How many runs are counted 1 to 4 times, by length of the run, with those passed on so far."""
+    figures = np.sum([x for x in table.column("figures").to_pylist() if x] or [[0.0] * 4 * order], axis=0)
+    figures[4 * level - 4:4 * level] += [(counts == n).sum() for n in (1, 2, 3, 4)]
+    return figures.tolist()
+
+
+def _write_runs(folder: str, level: int, order: int, bits: int):
+    """Merge one shard's runs of ``level`` words, write them, pass on the runs one word shorter."""
     def merge(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        pairs = merge_pairs(*(_joined(table.column(f), "<u8") for f in PAIR.names))
-        keys = pair_keys(pairs["first"], pairs["second"], bits)
-        order = np.argsort(keys)
-        save_array(folder, f"pairs-{shard}", keys[order])
-        save_array(folder, f"counts-{shard}", pairs["count"][order].astype("<f4"))
-        starts = np.flatnonzero(np.r_[True, pairs["first"][1:] != pairs["first"][:-1]])
-        context = np.empty(len(starts), CONTEXT)
-        context["word"] = pairs["first"][starts]
-        for name, chosen in (("once", pairs["count"] == 1), ("twice", pairs["count"] == 2), ("more", pairs["count"] > 2)):
-            context[name] = _sums(chosen.astype("<f4"), starts)
-        by_second = np.argsort(pairs["second"], kind="stable")
-        second = pairs["second"][by_second]
-        starts = np.flatnonzero(np.r_[True, second[1:] != second[:-1]])
-        seen = np.empty(len(starts), SEEN)
-        seen["word"], seen["count"] = second[starts], _sums(pairs["count"][by_second], starts)
-        seen["left"] = np.diff(np.r_[starts, len(second)])
-        rows = [{"shard": shard, "context": context.tobytes(), "seen": None,
-                 "figures": [float((pairs["count"] == n).sum()) for n in (1, 2, 3, 4)]
-                 + [float(pairs["count"][pairs["first"] == BEGIN].sum())]}]
-        rows += [{"shard": s, "context": None, "seen": own.tobytes(), "figures": None}
-                 for s, own in _shards_of(seen, "word", bits)]
-        return pa.Table.from_pylist(rows, schema=pa.schema([("shard", pa.int32()), ("context", pa.binary()),
-                                                            ("seen", pa.binary()), ("figures", pa.list_(pa.float64()))]))
+        shard, runs = table.column("shard")[0].as_py(), Runs.unpack(table, level, bits)
+        counts = runs.count if level == order else runs.left
+        save_array(folder, f"runs{level}-{shard}", runs.keys)
+        save_array(folder, f"counts{level}-{shard}", counts.astype("<f4"))
+        keys, at = np.unique(context_keys(runs.words), return_inverse=True)
+        context = np.empty(len(keys), CONTEXT)
+        for name, weights in (("total", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
+            context[name] = np.bincount(at, weights, len(keys))
+        save_array(folder, f"contexts{level}-{shard}", keys)
+        save_array(folder, f"figures{level}-{shard}", context)
+        shorter = Runs.merge(runs.words[1:], runs.count, np.ones(len(runs.keys), np.uint64), bits)
+        return pa.Table.from_pylist([{"shard": shard, "figures": _figures(table, level, order, counts)},
+                                     *shorter.packed(bits)], schema=RUNS_ARROW)
     return merge
 
 
-def _write_words(folder: str):
+def _write_words(folder: str, order: int, bits: int):
     """Merge one shard's words, write them, return the model's totals over them."""
     def merge(table: pa.Table) -> pa.Table:
-        context, seen = _joined(table.column("context"), CONTEXT), _joined(table.column("seen"), SEEN)
-        keys, at = np.unique(np.concatenate([context["word"], seen["word"]]), return_inverse=True)
-        words = np.zeros(len(keys), WORD)
-        for name in ("once", "twice", "more"):
-            words[name][at[:len(context)]] = context[name]
-        np.add.at(words["count"], at[len(context):], seen["count"])
-        np.add.at(words["left"], at[len(context):], seen["left"])
-        shard = table.column("shard")[0].as_py()
-        save_array(folder, f"words-{shard}", keys)
-        save_array(folder, f"figures-{shard}", words)
-        pairs = np.sum([x for x in table.column("figures").to_pylist() if x] or [[0.0] * 5], axis=0)
-        totals = [float(words["count"].sum()), float((words["count"] > 0).sum()), float(words["left"].sum(dtype=float)),
-                  *(float((words["left"] == n).sum()) for n in (1, 2, 3, 4)), *pairs]
+        shard, runs = table.column("shard")[0].as_py(), Runs.unpack(table, 1, bits)
+        words = np.empty(len(runs.keys), WORD)
+        words["count"], words["left"] = runs.count, runs.left
+        save_array(folder, f"runs1-{shard}", runs.keys)
+        save_array(folder, f"counts1-{shard}", words)
+        totals = [float(runs.count.sum()), float(len(words)), float(runs.left.sum()), *_figures(table, 1, order, runs.left)]
         return pa.table({"shard": pa.array([shard], pa.int32()), "totals": pa.array([totals], pa.list_(pa.float64()))})
     return merge
 
@@ -189,86 +208,86 @@ def discounts(n: list[float]) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """Where the arrays lie, and the totals of the training text."""
+class LanguageModel:
+    """Where the arrays lie, and the totals of the training text; discounts are by length of the run."""
 
     folder: str
+    order: int
     bits: int
     shards: frozenset[int]
     tokens: int
     distinct: int
     lefts: float
-    texts: float
-    word_discounts: tuple[float, ...]
-    pair_discounts: tuple[float, ...]
+    discounts: tuple[tuple[float, ...], ...]
     new_word_share: float
 
-    def _find(self, keys: np.ndarray, names: tuple[str, str], kind) -> np.ndarray:
-        """Values of sorted keys, zero where a key is unknown."""
+    def _find(self, wanted: np.ndarray, names: tuple[str, str], kind) -> np.ndarray:
+        """Values of keys, zero where a key is unknown."""
+        keys, places = np.unique(wanted, return_inverse=True)
         out = np.zeros(len(keys), kind)
         shards, starts = np.unique(shard_of(keys, self.bits), return_index=True)
         for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(keys)]):
-            if shard in self.shards:
-                known, values = (mapped(self.folder, f"{name}-{shard}") for name in names)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
-                    hit = np.flatnonzero(known[at] == keys[start:end])
-                    out[start + hit] = values[at[hit]]
-        return out
+            known, values = (mapped(self.folder, f"{name}-{shard}") for name in names)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
+                hit = np.flatnonzero(known[at] == keys[start:end])
+                out[start + hit] = values[at[hit]]
+        return out[places]
 
     def score(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, unigram baseline and log10 probability of each text."""
-        tokens = np.concatenate(texts)
-        sizes = np.array([len(t) - 1 for t in texts])
-        keys, at = np.unique(tokens, return_inverse=True)
-        words = self._find(keys, ("words", "figures"), WORD)
-        inner = tokens[:-1] != END
-        before, after = at[:-1][inner], at[1:][inner]
-        pairs, pair_at = np.unique(pair_keys(keys[before], keys[after], self.bits), return_inverse=True)
-        pair = self._find(pairs, ("pairs", "counts"), np.float32).astype(float)
-
-        taken, spread = np.array(self.pair_discounts), np.array(self.word_discounts)
-        left = words["left"].astype(float)
-        word_p = (left - spread[np.minimum(left, 3).astype(int)]) / max(self.lefts, 1) + self.new_word_share / (self.distinct + 1)
-        total = np.where(keys == BEGIN, self.texts, words["count"].astype(float))
-        known = total > 0
-        total[~known] = 1
-        passed = np.where(known, (taken[1] * words["once"] + taken[2] * words["twice"] + taken[3] * words["more"]) / total, 1)
-        own = (pair - taken[np.minimum(pair, 3).astype(int)])[pair_at] / total[before]
-        base = np.log10((words["count"] + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+        sizes = np.array([len(t) - self.order + 1 for t in texts])
+        runs = runs_of(np.concatenate(texts), self.order)
+        word = self._find(runs[-1], ("runs1", "counts1"), WORD)
+        taken = np.array(self.discounts)
+        left = word["left"].astype(float)
+        p = (left - taken[0][np.minimum(left, 3).astype(int)]) / max(self.lefts, 1) + self.new_word_share / (self.distinct + 1)
+        for level in range(2, self.order + 1):
+            before, own = context_keys(runs[-level:]), taken[level - 1]
+            count = self._find(pair_keys(before, runs[-1], self.bits), (f"runs{level}", f"counts{level}"), np.float32).astype(float)
+            context = self._find(before, (f"contexts{level}", f"figures{level}"), CONTEXT)
+            known = context["total"] > 0
+            total = np.where(known, context["total"], 1).astype(float)
+            passed = (own[1] * context["once"] + own[2] * context["twice"] + own[3] * context["more"]) / total
+            p = (count - own[np.minimum(count, 3).astype(int)]) / total + np.where(known, passed, 1) * p
+        base = np.log10((word["count"] + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
         starts = np.cumsum(sizes) - sizes
-        return (sizes, _sums((words["count"] > 0)[after].astype(np.int64), starts), _sums(base[after], starts),
-                _sums(np.log10(own + passed[before] * word_p[after]), starts))
+        return sizes, _sums((word["count"] > 0).astype(np.int64), starts), _sums(base, starts), _sums(np.log10(p), starts)
 
 
 mapped = functools.lru_cache(maxsize=None)(map_array)
 
 
 def train(docs: DataFrame, text_col: str = "text", shard_chars: int = 16_000_000,
-          batch_tokens: int = 2_000_000) -> BigramModel:
+          batch_tokens: int = 2_000_000, order: int = 2) -> LanguageModel:
     """Count all of ``docs`` into a model in the shared folder.
 
-    The number of shards follows the size of the text, so that a shard's pairs fit a
-    task.  An empty table gives a model that knows no word.
+    A word's probability depends on the ``order - 1`` words before it; ``order`` is 2 at
+    least.  The number of shards follows the size of the text, so that a shard's runs fit
+    a task.  An empty table gives a model that knows no word.
     """
+    if order < 2:
+        raise ValueError("order must be 2 at least")
+    spark = docs.sparkSession
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     bits = max(chars // shard_chars, 0).bit_length()
-    folder = new_folder(docs.sparkSession, "bigrams")
+    folder = new_folder(spark, "ngrams")
     folder = folder if "://" in folder or not folder.startswith("file:") else "file://" + folder[5:]
-    counted = docs.select(text_or_empty(text_col)).mapInArrow(
-        _count_pairs(bits, batch_tokens), "shard int, first binary, second binary, count binary")
-    merged = counted.groupBy("shard").applyInArrow(
-        _write_pairs(folder, bits), "shard int, context binary, seen binary, figures array<double>")
-    totals = merged.groupBy("shard").applyInArrow(_write_words(folder), "shard int, totals array<double>").collect()
-    t = np.sum([r["totals"] for r in totals] or [[0.0] * 12], axis=0)
-    spread, taken = discounts(t[3:7]), discounts(t[7:11])
-    more = t[1] - t[3] - t[4]
-    new = float(spread @ [0, t[3], t[4], more]) / t[2] if t[2] else 1.0
-    return BigramModel(folder, bits, frozenset(r["shard"] for r in totals), int(t[0]), int(t[1]), float(t[2]),
-                       float(t[11]), tuple(spread.tolist()), tuple(taken.tolist()), new)
-
-
-def score_texts(docs: DataFrame, model: BigramModel, text_col: str = "text", name: str = "lm",
+    counted = docs.select(text_or_empty(text_col)).mapInArrow(_count_runs(order, bits, batch_tokens), RUNS)
+    # Every shard has a row, so that its files exist even if no run falls into it.
+    runs = counted.unionByName(spark.range(1 << bits).select(F.col("id").cast("int").alias("shard")), allowMissingColumns=True)
+    for level in range(order, 1, -1):
+        runs = runs.groupBy("shard").applyInArrow(_write_runs(folder, level, order, bits), RUNS)
+    totals = runs.groupBy("shard").applyInArrow(_write_words(folder, order, bits), "shard int, totals array<double>").collect()
+    tokens, distinct, lefts, *figures = np.sum([r["totals"] for r in totals], axis=0).tolist()
+    taken = [discounts(figures[at:at + 4]) for at in range(0, 4 * order, 4)]
+    once, twice = figures[:2]
+    new = float(taken[0] @ [0, once, twice, distinct - once - twice]) / lefts if lefts else 1.0
+    return LanguageModel(folder, order, bits, frozenset(r["shard"] for r in totals), int(tokens), int(distinct), lefts,
+                         tuple(tuple(t.tolist()) for t in taken), new)
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "lm",
                 batch_tokens: int = 500_000) -> DataFrame:
     """``docs`` with a struct column ``name``: n_tokens, n_known, base_score, score.
 
@@ -282,7 +301,7 @@ def score_texts(docs: DataFrame, model: BigramModel, text_col: str = "text", nam
         for column in columns:
             parts, held, size = [], [], 0
             for text in as_bytes(column):
-                held.append(token_hashes(text))
+                held.append(token_hashes(text, model.order - 1))
                 size += len(held[-1])
                 if size >= batch_tokens:
                     parts.append(model.score(held))
