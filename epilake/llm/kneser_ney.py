@@ -32,12 +32,12 @@ from epilake.llm.common import LOWER, as_bytes, new_folder, text_or_empty
 BEGIN, END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" begin ", b" end "))
 
 #: Sum of the counts that follow a context; different successors counted once, twice, more often.
-CONTEXT = np.dtype([("total", "<f4"), ("once", "<f4"), ("twice", "<f4"), ("more", "<f4")])
+CONTEXT = ("total", "once", "twice", "more")
 #: count: occurrences as a token; left: different predecessors.
 WORD = np.dtype([("count", "<u8"), ("left", "<u8")])
 #: Runs of words on their way to a shard: its distinct words, and the runs as places in them.
-RUNS = "shard int, words binary, places binary, count binary, left binary, figures array<double>"
-RUNS_ARROW = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("words", "places", "count", "left")),
+RUNS = "shard int, size long, words binary, places binary, count binary, left binary, figures array<double>"
+RUNS_ARROW = pa.schema([("shard", pa.int32()), ("size", pa.int64()), *((n, pa.binary()) for n in ("words", "places", "count", "left")),
                         ("figures", pa.list_(pa.float64()))])
 
 
@@ -78,6 +78,19 @@ def context_keys(words: list[np.ndarray]) -> np.ndarray:
     return functools.reduce(lambda one, two: pair_keys(one, two, 0), words[:-1])
 
 
+def small(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the shortest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def expanded(data: bytes, kind: str, length: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, length * np.dtype(kind).itemsize, "zstd"), kind)
+
+
 @dataclass
 class Runs:
     """Distinct runs of words, sorted by key, with occurrences and different predecessors."""
@@ -101,19 +114,23 @@ class Runs:
         shards, starts = np.unique(shard_of(self.keys, bits), return_index=True)
         for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(self.keys)]):
             words, places = np.unique(np.concatenate([w[start:end] for w in self.words]), return_inverse=True)
-            kind = "<u2" if len(words) <= 1 << 16 else "<u4"
-            yield {"shard": shard, "words": words.tobytes(), "places": places.astype(kind).tobytes(),
-                   "count": self.count[start:end].tobytes(), "left": self.left[start:end].tobytes()}
+            places = places.reshape(len(self.words), -1).astype("<u4")
+            # In word order, runs that begin alike stand together and compress well.
+            order = np.lexsort(places[::-1])
+            yield {"shard": shard, "size": int(end - start), "words": words.tobytes(),
+                   "places": squeezed(places[:, order].reshape(-1).view("u1").reshape(-1, 4).T),
+                   "count": squeezed(self.count[start:end][order]), "left": squeezed(self.left[start:end][order])}
 
     @classmethod
     def unpack(cls, table: pa.Table, order: int, bits: int) -> Runs:
         """Merge the rows of one shard."""
         parts = [[np.zeros(0, np.uint64)] * (order + 2)]
-        for row in table.select(["words", "places", "count", "left"]).to_pylist():
-            if row["words"]:
-                count, left = (np.frombuffer(row[n], "<u8") for n in ("count", "left"))
-                places = np.frombuffer(row["places"], f"<u{len(row['places']) // (order * len(count))}")
-                parts.append([*np.frombuffer(row["words"], "<u8")[places].reshape(order, -1), count, left])
+        for row in table.select(["size", "words", "places", "count", "left"]).to_pylist():
+            if size := row["size"]:
+                planes = expanded(row["places"], "u1", 4 * order * size).reshape(4, -1)
+                places = np.ascontiguousarray(planes.T).view("<u4").reshape(order, size)
+                parts.append([*np.frombuffer(row["words"], "<u8")[places],
+                              *(expanded(row[n], "<u8", size) for n in ("count", "left"))])
         *words, count, left = map(np.concatenate, zip(*parts))
         return cls.merge(words, count, left, bits)
 
@@ -174,13 +191,11 @@ def _write_runs(folder: str, level: int, order: int, bits: int):
         shard, runs = table.column("shard")[0].as_py(), Runs.unpack(table, level, bits)
         counts = runs.count if level == order else runs.left
         save_array(folder, f"runs{level}-{shard}", runs.keys)
-        save_array(folder, f"counts{level}-{shard}", counts.astype("<f4"))
+        save_array(folder, f"counts{level}-{shard}", small(counts))
         keys, at = np.unique(context_keys(runs.words), return_inverse=True)
-        context = np.empty(len(keys), CONTEXT)
-        for name, weights in (("total", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
-            context[name] = np.bincount(at, weights, len(keys))
+        context = [np.bincount(at, weights, len(keys)) for weights in (counts, counts == 1, counts == 2, counts > 2)]
         save_array(folder, f"contexts{level}-{shard}", keys)
-        save_array(folder, f"figures{level}-{shard}", context)
+        save_array(folder, f"figures{level}-{shard}", small(np.stack(context, axis=1)))
         shorter = Runs.merge(runs.words[1:], runs.count, np.ones(len(runs.keys), np.uint64), bits)
         return pa.Table.from_pylist([{"shard": shard, "figures": _figures(table, level, order, counts)},
                                      *shorter.packed(bits)], schema=RUNS_ARROW)
@@ -221,10 +236,10 @@ class LanguageModel:
     discounts: tuple[tuple[float, ...], ...]
     new_word_share: float
 
-    def _find(self, wanted: np.ndarray, names: tuple[str, str], kind) -> np.ndarray:
+    def _find(self, wanted: np.ndarray, names: tuple[str, str], kind, *width: int) -> np.ndarray:
         """Values of keys, zero where a key is unknown."""
         keys, places = np.unique(wanted, return_inverse=True)
-        out = np.zeros(len(keys), kind)
+        out = np.zeros((len(keys), *width), kind)
         shards, starts = np.unique(shard_of(keys, self.bits), return_index=True)
         for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(keys)]):
             known, values = (mapped(self.folder, f"{name}-{shard}") for name in names)
@@ -244,10 +259,11 @@ class LanguageModel:
         p = (left - taken[0][np.minimum(left, 3).astype(int)]) / max(self.lefts, 1) + self.new_word_share / (self.distinct + 1)
         for level in range(2, self.order + 1):
             before, own = context_keys(runs[-level:]), taken[level - 1]
-            count = self._find(pair_keys(before, runs[-1], self.bits), (f"runs{level}", f"counts{level}"), np.float32).astype(float)
-            context = self._find(before, (f"contexts{level}", f"figures{level}"), CONTEXT)
+            count = self._find(pair_keys(before, runs[-1], self.bits), (f"runs{level}", f"counts{level}"), float)
+            context = self._find(before, (f"contexts{level}", f"figures{level}"), float, len(CONTEXT))
+            context = dict(zip(CONTEXT, context.T))
             known = context["total"] > 0
-            total = np.where(known, context["total"], 1).astype(float)
+            total = np.where(known, context["total"], 1)
             passed = (own[1] * context["once"] + own[2] * context["twice"] + own[3] * context["more"]) / total
             p = (count - own[np.minimum(count, 3).astype(int)]) / total + np.where(known, passed, 1) * p
         base = np.log10((word["count"] + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
