@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.llm import exact_dedup, jobs, packing, resampling, simhash
+from epilake.llm import exact_dedup, jobs, packing, simhash
 from epilake.llm.common import stored
 from epilake.llm.toxicity import toxicity
 from epilake.sources.tables import read_table
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn by importance resampling towards those labelled good."""
-    drawn = resampling.resample(docs, jobs.quality_target(docs, read_table(spark, folder, "labels")))
+    drawn = jobs.draw_good(docs, read_table(spark, folder, "labels"))
     return _without(docs, drawn.where(~F.col("selected")))
 
 

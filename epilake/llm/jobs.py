@@ -18,7 +18,7 @@ from epilake.sources.tables import read_table
 
 #: Documents that score this much are called toxic.
 TOXIC = 0.7
-#: Labelled documents that describe the wanted text, at most.
+#: Labelled documents that describe good or bad text, at most.
 TARGET_ROWS = 20_000
 
 
@@ -33,17 +33,21 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def quality_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of documents labelled good, a bounded sample in the order of an id hash."""
-    good = (labels.where("quality = 1").select("doc_id").distinct()
+def quality_texts(docs: DataFrame, labels: DataFrame, quality: int) -> DataFrame:
+    """Texts of documents labelled good (1) or bad (0), a bounded sample in the order of an id hash."""
+    chosen = (labels.where(F.col("quality") == quality).select("doc_id").distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS))
-    return docs.select("doc_id", "text").join(F.broadcast(good), "doc_id").select("text")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
+
+
+def draw_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Importance weight of every document towards the good ones, and whether it is drawn."""
+    return resampling.resample(docs, quality_texts(docs, labels, 1), unwanted=quality_texts(docs, labels, 0))
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Importance weight of every document towards the good ones, and whether it is drawn."""
-    docs = read_table(spark, folder, "documents")
-    return resampling.resample(docs, quality_target(docs, read_table(spark, folder, "labels")))
+    return draw_good(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
