@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epilake.llm import (exact_dedup, kneser_ney, license_scan, main_text, packing, pieces, pivot_index, resampling,
-                         simhash, toxicity)
+from epilake.llm import (centroids, exact_dedup, fill_middle, kneser_ney, license_scan, line_cleaning, main_text, packing,
+                         pieces, pivot_index, resampling, simhash, toxicity)
 from epilake.llm.common import fold_of
 from epilake.sources.tables import read_table
 
@@ -115,3 +115,23 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = tokenizer("piece_bpe_32k.model")
     found = pieces.encode_pieces(read_table(spark, folder, "documents"), path)
     return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", pieces.decode_pieces("ids", path).alias("text"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with inertias and a digest of its centroid."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with digests of the output and of the text restored from it."""
+    found = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return (found.withColumn("output_sha256", F.sha2("output", 256))
+            .withColumn("restored_sha256", F.sha2(fill_middle.restore_text("output", "form"), 256)).drop("output"))
+
+
+def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and whether it is kept once its bad lines are gone."""
+    return line_cleaning.clean_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lost_words")
