@@ -19,6 +19,8 @@ STUDY_END = _dt.date(2024, 12, 31)
 
 # Day zero of spreadsheet day serials (serial 1 is 1899-12-31; 43831 is 2020-01-01).
 SPREADSHEET_EPOCH = _dt.date(1899, 12, 30)
+# The last day a spreadsheet knows, 9999-12-31.
+LAST_SERIAL = 2_958_465
 
 # Label used by the dashboard for a missing subregion.
 NO_SUBREGION = "Sem sub-região"
@@ -30,8 +32,8 @@ _DEC = "decimal(38,0)"
 _DATE_TEXT = r"^\d{4}([-/])\d{2}\1\d{2}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?\z"
 _SERIAL_TEXT = r"^\d+\z"
 # A plain decimal number: optional sign, digits with at most one point.
-_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-_PLAIN_SCRUBBED = r"^-?(\d+\.?\d*|\.\d+)$"
+_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+_PLAIN_SCRUBBED = r"^-?(\d+\.?\d*|\.\d+)\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -91,7 +93,7 @@ def parse_report_date(t: Column | str) -> Column:
     serial = t.try_cast("int")
     return (
         F.when(t.rlike(_DATE_TEXT), ymd)
-        .when(t.rlike(_SERIAL_TEXT) & (serial <= F.lit(2_900_000)), serial_to_date(serial))
+        .when(t.rlike(_SERIAL_TEXT) & (serial <= F.lit(LAST_SERIAL)), serial_to_date(serial))
     )
 
 

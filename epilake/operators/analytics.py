@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import (
     NO_SUBREGION,
     cap,
+    per_capita,
     percent,
     ratio_half_up,
     starts_with_ci,
@@ -257,17 +258,58 @@ def compare_subregions(fact: DataFrame, latest: DataFrame, enriched: DataFrame,
         .orderBy(F.col("vax_full_pct_avg").desc_nulls_last(), F.col("subregion")))
 
 
+#: A wide matrix has at most so many columns, unless the caller names them.
+MOST_SERIES = 1_000
+
+
 def pivot_series(trend: DataFrame, measure: str = "new_cases_7d", column: str = "country",
-                 codes: Sequence[str] | None = None) -> DataFrame:
+                 codes: Sequence[str] | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """Wide date-by-location matrix of a trend measure, one column per location name.
 
     Duplicates are averaged; NULL measures are dropped first, so no all-NULL row or
-    column appears.  Column names are gathered with one small distinct query.
+    column appears.  Columns are ``names``, or all names found, sorted; more than
+    ``MOST_SERIES`` of them are an error, because no chart or plan can hold them.
     """
     rows = trend if codes is None else trend.where(F.col("iso_code").isin(list(codes)))
     rows = rows.where(F.col(measure).isNotNull() & F.col(column).isNotNull())
-    names = sorted(r[0] for r in rows.select(column).distinct().collect())
-    return rows.groupBy("date").pivot(column, names).avg(measure).orderBy("date")
+    if names is None:
+        names = sorted(r[0] for r in rows.select(column).distinct().limit(MOST_SERIES + 1).collect())
+        if len(names) > MOST_SERIES:
+            raise ValueError(f"more than {MOST_SERIES} series: choose some by names or codes")
+    rows = rows.where(F.col(column).isin(list(names)))
+    return rows.groupBy("date").pivot(column, list(names)).avg(measure).orderBy("date")
+
+
+FACTORS = ("fully_vaccinated_coverage_pct", "median_age", "hospital_beds_per_thousand", "life_expectancy", "gdp_per_capita",
+           "diabetes_prevalence", "hdi")
+
+
+def correlate_factors(latest: DataFrame, dim: DataFrame, enriched: DataFrame, region: str | None = None) -> DataFrame:
+    """How infection and death rates go with coverage, age, wealth and health care across locations.
+
+    One row per factor and outcome: the number of locations that have both, and the
+    correlation of their values (pearson) and of their ranks (spearman), where equal
+    values share their mean rank.  Both are NULL if either side has a single value.
+    """
+    outcomes = {"infection_rate_pct": percent("total_cases", "population"),
+                "deaths_per_100k": per_capita("total_deaths", "population")}
+    rows = restrict_to_region(latest, enriched, region).join(dim.select("iso_code", *FACTORS[1:]), "iso_code", "left")
+    pairs = F.array(*[F.struct(F.lit(f).alias("factor"), F.lit(o).alias("outcome"), F.col(f).cast("double").alias("x"),
+                               F.col(o).alias("y")) for f in FACTORS for o in outcomes])
+    long = rows.withColumns(outcomes).select(F.inline(pairs))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    pair = Window.partitionBy("factor", "outcome", both)
+
+    def mean_rank(value: str) -> Column:
+        ties = F.count("*").over(Window.partitionBy("factor", "outcome", both, value))
+        return F.rank().over(pair.orderBy(value)) + (ties - 1) / 2
+
+    ranked = long.select("factor", "outcome", *(F.when(both, F.col(c)).alias(c) for c in "xy"),
+                         *(F.when(both, mean_rank(c)).alias(f"{c}_rank") for c in "xy"))
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return ranked.groupBy("factor", "outcome").agg(
+        F.count("x").alias("n"), F.when(varied, F.corr("x", "y")).alias("pearson"),
+        F.when(varied, F.corr("x_rank", "y_rank")).alias("spearman"))
 
 
 def incidence_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

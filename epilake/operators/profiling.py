@@ -8,6 +8,7 @@ projection, so unpivoting does not shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -184,6 +185,33 @@ def profile_categorical(tables: Mapping[str, DataFrame]) -> DataFrame:
                     F.coalesce(-F.col("_b._neg"), F.lit(0)).cast("bigint").alias("freq")))
 
 
+def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
+    """Values that dominate each text column, with approximate counts.
+
+    Every value held by at least ``share`` of a column's non-NULL rows is returned, none
+    held by fewer than half of that, and counts are off by at most half of it.  Each
+    column keeps a frequent-items sketch of bounded size, which tasks merge, so no value
+    is shuffled and a column may have any number of them.
+    """
+    # The sketch of m counters errs by up to 3.5 / m of the rows: here an eighth of the share.
+    counters = 1 << math.ceil(math.log2(8 * 3.5 / share))
+    most = min(counters, math.ceil(2 / share))
+    parts = []
+    for name, df in tables.items():
+        columns = _text_columns(df)
+        if not columns:
+            continue
+        found = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
+                       *[F.expr(f"approx_top_k(`{c}`, {most}, {counters}) FILTER (WHERE `{c}` IS NOT NULL)").alias(f"top{i}")
+                         for i, c in enumerate(columns)])
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"top{i}").alias("top"))
+                         for i, c in enumerate(columns)])
+        parts.append(found.select(F.lit(name).alias("table_name"), F.inline(rows))
+                     .select("table_name", "column_name", "n", F.inline("top")))
+    return (_union(parts).where(F.col("count") >= 0.75 * share * F.col("n"))
+            .select("table_name", "column_name", F.col("item").alias("value"), "n", F.col("count").alias("approx_rows")))
+
+
 def profile_tables(tables: Mapping[str, DataFrame], approximate: bool = False) -> DataFrame:
     """One combined report: one row per (table, column) with every statistic above.
 

@@ -98,7 +98,8 @@ def panel_keys(raw: DataFrame, lo: _dt.date | None = STUDY_START,
     return keyed.withColumn("_reason", reason)
 
 
-def _keyed_rows(raw: DataFrame, columns, lo, hi) -> DataFrame:
+def keyed_rows(raw: DataFrame, columns, lo: _dt.date | None = STUDY_START,
+               hi: _dt.date | None = STUDY_END) -> DataFrame:
     """Normalised key, validity flag and typed values of every raw row (nothing dropped yet)."""
     return panel_keys(raw, lo, hi).select(
         F.col("_code").alias("iso_code"), F.col("_day").alias("date"),
@@ -126,7 +127,7 @@ def clean_panel(raw: DataFrame, columns: list[tuple[str, str, str]], now: _dt.da
     copying the date parsing into a pushed-down filter.
     """
     names = [out for out, _, _ in columns]
-    rows = _keyed_rows(raw, columns, lo, hi)
+    rows = keyed_rows(raw, columns, lo, hi)
     return (rows.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in names],
                                    F.max("_valid").alias("_valid"))
             .where(F.col("_valid"))
@@ -211,9 +212,9 @@ def clean_country_metadata(flat: DataFrame, now: _dt.datetime | None = None) ->
         normalize_text("region").alias("region"),
         normalize_text("subregion").alias("subregion"),
         normalize_text("capital").alias("capital"),
-        F.col("area").alias("area_km2"),
-        "lat",
-        "lon",
+        nan_to_null("area").alias("area_km2"),
+        nan_to_null("lat").alias("lat"),
+        nan_to_null("lon").alias("lon"),
         "languages",
         "currencies",
         F.col("population_api").cast("bigint").alias("population_api"),
@@ -236,6 +237,6 @@ def rejected_rows(raw: DataFrame, table_name: str, lo: _dt.date | None = STUDY_S
 def duplicate_keys(raw: DataFrame, lo: _dt.date | None = STUDY_START,
                    hi: _dt.date | None = STUDY_END) -> DataFrame:
     """Panel keys kept by the silver filters that occur more than once, with their counts."""
-    return (_keyed_rows(raw, [], lo, hi).groupBy(*KEY)
+    return (keyed_rows(raw, [], lo, hi).groupBy(*KEY)
             .agg(F.count(F.lit(1)).alias("cnt"), F.max("_valid").alias("_valid"))
             .where(F.col("_valid") & (F.col("cnt") > 1)).select(*KEY, "cnt"))

@@ -25,7 +25,7 @@ def report_date_sql(x: str) -> str:
         f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}{_TIME}') "
         f"OR regexp_full_match({t}, '\\d{{4}}/\\d{{2}}/\\d{{2}}{_TIME}') "
         f"THEN TRY_CAST(replace(substr({t}, 1, 10), '/', '-') AS DATE) "
-        f"WHEN regexp_full_match({t}, '\\d+') AND TRY_CAST({t} AS INTEGER) <= 2900000 "
+        f"WHEN regexp_full_match({t}, '\\d+') AND TRY_CAST({t} AS INTEGER) <= 2958465 "
         f"THEN CAST(DATE '1899-12-30' + TRY_CAST({t} AS INTEGER) AS DATE) END"
     )
     return (f"CASE WHEN ({parsed}) BETWEEN DATE '2019-01-01' AND DATE '2024-12-31' "
@@ -44,19 +44,23 @@ def _typed(kind: str, src: str) -> str:
     return {"text": upper_sql, "count": count_sql, "double": double_sql}[kind](src)
 
 
-def panel_sql(table: str, columns: list[tuple[str, str, str]]) -> str:
-    """Cleaned, collapsed panel: one row per (iso_code, date), per-column maximum."""
+def cleaned_sql(table: str, columns: list[tuple[str, str, str]]) -> str:
+    """Cleaned rows that a panel keeps, before they are collapsed."""
     sel = ",\n  ".join(f"{_typed(kind, src)} AS {out}" for out, kind, src in columns)
-    agg = ", ".join(f"max({out}) AS {out}" for out, _, _ in columns)
     return (
-        f"SELECT iso_code, date, {agg} FROM (\n"
+        f"SELECT * FROM (\n"
         f" SELECT {code_sql('iso_code')} AS iso_code, {report_date_sql('date')} AS date,\n  {sel}\n"
         f" FROM {table}) r\n"
-        f"WHERE iso_code IS NOT NULL AND date IS NOT NULL AND iso_code NOT LIKE 'OWID_%'\n"
-        f"GROUP BY iso_code, date"
+        f"WHERE iso_code IS NOT NULL AND date IS NOT NULL AND iso_code NOT LIKE 'OWID_%'"
     )
 
 
+def panel_sql(table: str, columns: list[tuple[str, str, str]]) -> str:
+    """Cleaned, collapsed panel: one row per (iso_code, date), per-column maximum."""
+    agg = ", ".join(f"max({out}) AS {out}" for out, _, _ in columns)
+    return f"SELECT iso_code, date, {agg} FROM ({cleaned_sql(table, columns)}) k GROUP BY iso_code, date"
+
+
 def _columns():
     from epilake.operators.silver import PANEL_COLUMNS
     return PANEL_COLUMNS
@@ -107,7 +111,8 @@ FROM (
   SELECT {code_sql('iso_code')} AS iso_code, {upper_sql('country_name')} AS country_name,
     {upper_sql('official_name')} AS official_name, {upper_sql('region')} AS region,
     {upper_sql('subregion')} AS subregion, {upper_sql('capital')} AS capital,
-    area AS area_km2, lat, lon, languages, currencies, population_api
+    CASE WHEN NOT isnan(area) THEN area END AS area_km2, CASE WHEN NOT isnan(lat) THEN lat END AS lat,
+    CASE WHEN NOT isnan(lon) THEN lon END AS lon, languages, currencies, population_api
   FROM ({COUNTRY_FEED_FLAT_SQL}) f) r
 WHERE iso_code IS NOT NULL
 GROUP BY iso_code"""

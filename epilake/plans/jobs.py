@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators import analytics as A
-from epilake.operators import gold, policy, profiling, quality, silver
+from epilake.operators import accounting, gold, policy, profiling, quality, series, silver
 from epilake.plans.pipeline import Layers
 from epilake.plans.refresh import clustered, raw_fingerprint, refresh_all_layers, resume_refresh
 from epilake.plans.serving import PANELS, served_layers
@@ -239,9 +239,46 @@ def subregions(spark: SparkSession, raw_dir: str, prefix: str = A.DEFAULT_PREFIX
 
 
 def pivot_trends(spark: SparkSession, raw_dir: str, measure: str = "new_cases_7d",
-                 codes: Sequence[str] | None = None) -> DataFrame:
+                 codes: Sequence[str] | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """Wide date-by-location matrix of a trend measure."""
-    return A.pivot_series(served_layers(spark, raw_dir).trend, measure, codes=codes)
+    return A.pivot_series(served_layers(spark, raw_dir).trend, measure, codes=codes, names=names)
+
+
+def factor_correlations(spark: SparkSession, raw_dir: str, region: str | None = None) -> DataFrame:
+    """How infection and death rates go with coverage, age, wealth and health care."""
+    L = served_layers(spark, raw_dir)
+    return A.correlate_factors(L.latest_vaccinated, L.dim_country, L.enriched, region)
+
+
+# Series by calendar day -----------------------------------------------------------------
+
+def calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cases and deaths per calendar day, reports spread over the days they cover."""
+    return series.calendar_series(served_layers(spark, raw_dir).cases)
+
+
+def reproduction(spark: SparkSession, raw_dir: str, weights: Sequence[float] | None = None) -> DataFrame:
+    """How many people one case goes on to infect, by location and day."""
+    return series.reproduction_number(calendar(spark, raw_dir), weights)
+
+
+def filled_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The case panel's counts with gaps filled from the reports around them."""
+    return series.fill_missing_counts(served_layers(spark, raw_dir).cases)
+
+
+def forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cases expected in the coming week, per location, with the forecast's past errors."""
+    return series.weekly_forecast(calendar(spark, raw_dir))
+
+
+# Accounting -----------------------------------------------------------------------------
+
+def layer_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What became of every raw report row on its way to the fact."""
+    L = served_layers(spark, raw_dir)
+    panels = {T.CASES: L.cases, T.TESTS: L.tests, T.HOSPITAL: L.hospital, T.VACCINATION: L.vaccination}
+    return accounting.reconcile_layers(Layers(spark, raw_dir).daily_raws(), panels, L.fact)
 
 
 # Monitoring -----------------------------------------------------------------------------
@@ -344,6 +381,11 @@ def text_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return profiling.profile_categorical(Layers(spark, raw_dir).profiled_raws())
 
 
+def dominant_values(spark: SparkSession, raw_dir: str, share: float = 0.01) -> DataFrame:
+    """Values that dominate each text column of the raw tables, with approximate counts."""
+    return profiling.frequent_values(Layers(spark, raw_dir).profiled_raws(), share)
+
+
 def table_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One combined profiling report over the raw tables."""
     return profiling.profile_tables(Layers(spark, raw_dir).profiled_raws())

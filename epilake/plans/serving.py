@@ -6,6 +6,9 @@ whether the stored versions were built from the current raw inputs (their record
 fingerprint); stale or missing tables are rebuilt through the refresh, and the queries
 read the committed versions.  A query therefore scans the compact, range-clustered
 fact instead of re-cleaning and re-joining every raw extract.
+
+Tables that deliveries have been merged into hold rows that the raw inputs may lack.  A
+query never replaces them; only a full refresh does.
 """
 
 from __future__ import annotations
@@ -15,17 +18,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.plans.refresh import raw_fingerprint, refresh_all_layers
+from epilake.plans.refresh import SOURCES, TABLES, raw_fingerprint, refresh_all_layers
 from epilake.plans.warehouse import Warehouse, default_root
 
 #: What the daily fact is built from.
 PANELS = [("silver", "cases"), ("silver", "tests"), ("silver", "hospital"),
           ("silver", "vaccination"), ("silver", "dim_country")]
-SERVED = [
-    *PANELS, ("silver", "dim_country_metadata"),
-    ("gold", "fact_daily"), ("gold", "trend"), ("gold", "country_latest"),
-    ("gold", "country_latest_vaccinated"), ("gold", "country_enriched"),
-]
+SERVED = [table for table in TABLES if table[0] != "bronze"]
 
 
 @dataclass
@@ -98,36 +97,25 @@ def served_layers(spark: SparkSession, raw_dir: str, root: str | None = None,
     wh = Warehouse(spark, root or default_root(spark, raw_dir))
     source = raw_fingerprint(spark, raw_dir) if check_freshness else None
     wh.load_current()
-    stale = set()
-    for layer, table in tables or SERVED:
-        cur = wh.current_version(layer, table)
-        if cur is None or (check_freshness and cur.get("source") != source):
-            stale.add((layer, table))
-    if stale:
-        refresh_all_layers(spark, raw_dir, wh.root, only=stale if tables else stale_with_dependants(stale))
-        wh = Warehouse(spark, wh.root)
-    return ServedLayers(wh)
 
+    def outdated(table: tuple[str, str]) -> bool:
+        current = wh.current_version(*table)
+        if current is None:
+            return True
+        return check_freshness and not current.get("layout") and current.get("source") != source
 
-# Tables built from each served table; rebuilding one rebuilds these too.
-DEPENDANTS = {
-    ("silver", "cases"): [("gold", "fact_daily")],
-    ("silver", "tests"): [("gold", "fact_daily")],
-    ("silver", "hospital"): [("gold", "fact_daily")],
-    ("silver", "vaccination"): [("gold", "fact_daily")],
-    ("silver", "dim_country"): [("gold", "fact_daily"), ("gold", "country_enriched")],
-    ("silver", "dim_country_metadata"): [("gold", "country_enriched")],
-    ("gold", "fact_daily"): [("gold", "trend"), ("gold", "country_latest"),
-                             ("gold", "country_latest_vaccinated")],
-}
+    if stale := to_rebuild(tables or SERVED, outdated):
+        refresh_all_layers(spark, raw_dir, wh.root, only=stale)
+        wh = Warehouse(spark, wh.root)
+    return ServedLayers(wh)
 
 
-def stale_with_dependants(stale: set[tuple[str, str]]) -> set[tuple[str, str]]:
-    """The stale tables plus everything built from them, transitively."""
-    out, todo = set(stale), list(stale)
+def to_rebuild(wanted: Sequence[tuple[str, str]], outdated) -> set[tuple[str, str]]:
+    """The outdated ones of the wanted tables, with the outdated tables that these are built from."""
+    found, todo = set(), list(wanted)
     while todo:
-        for dep in DEPENDANTS.get(todo.pop(), []):
-            if dep not in out:
-                out.add(dep)
-                todo.append(dep)
-    return out
+        table = todo.pop()
+        if table not in found and outdated(table):
+            found.add(table)
+            todo += SOURCES[table]
+    return found

@@ -93,7 +93,8 @@ class Warehouse:
         """Resolve every table anew, so that the commits of other writers are seen."""
         self._current.clear()
 
-    def _log(self, name: str, schema: str) -> DataFrame | None:
+    def log(self, name: str, schema: str) -> DataFrame | None:
+        """Records appended below the root under a name, or None if there are none."""
         try:
             return self.spark.read.schema(schema).json(f"{self.root}/{name}")
         except AnalysisException:
@@ -139,7 +140,7 @@ class Warehouse:
                                          "run_id": run_id, "source": source, "layout": layout}
 
     def _table_log(self, layer: str, table: str) -> DataFrame | None:
-        return self._log(f"_commits/{layer}/{table}", COMMIT_SCHEMA)
+        return self.log(f"_commits/{layer}/{table}", COMMIT_SCHEMA)
 
     def current_version(self, layer: str, table: str) -> dict | None:
         """Newest commit of one table (path, row count, run id, source), or None."""
@@ -154,7 +155,7 @@ class Warehouse:
 
     def load_current(self) -> None:
         """Resolve the newest version of every table with one read of all commit logs."""
-        log = self._log("_commits/*/*", COMMIT_SCHEMA)
+        log = self.log("_commits/*/*", COMMIT_SCHEMA)
         if log is None:
             return
         rows = (log.groupBy("layer", "table_name")
@@ -222,7 +223,7 @@ class Warehouse:
         for b in written:
             paths[str(b)] = f"{path}/_bucket={b}"
         layout = json.dumps({"buckets": BUCKETS, "paths": paths, "schema": df.schema.json()})
-        self.commit(layer, table, path, rows, run_id, layout=layout)
+        self.commit(layer, table, path, rows, run_id, (cur or {}).get("source"), layout)
         return rows
 
     def read_buckets(self, layer: str, table: str, buckets: list[int] | None = None) -> DataFrame:
@@ -247,7 +248,7 @@ class Warehouse:
 
     def unfinished_run(self) -> str | None:
         """The newest run that started and never finished, if any."""
-        log = self._log("_runs", RUN_SCHEMA)
+        log = self.log("_runs", RUN_SCHEMA)
         if log is None:
             return None
         runs = (log.groupBy("run_id")

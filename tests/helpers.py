@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import math
 import os
+import zipfile
+from xml.sax.saxutils import escape
 
 import duckdb
 
@@ -52,3 +54,25 @@ def assert_same_rows(df, con, sql: str, ignore: tuple[str, ...] = (), ordered: b
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def write_workbook(path, rows) -> None:
+    """A workbook with one sheet; None leaves a cell out, text cells are written in place."""
+    def cell(place: int, number: int, value) -> str:
+        ref = f"{chr(65 + place)}{number}"
+        if isinstance(value, str):
+            return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+        return f'<c r="{ref}"><v>{value!r}</v></c>'
+
+    lines = [f'<row r="{n}">{"".join(cell(i, n, v) for i, v in enumerate(row) if v is not None)}</row>'
+             for n, row in enumerate(rows, 1)]
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                      '<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
+                      'relationships"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(lines)}</sheetData></worksheet>')

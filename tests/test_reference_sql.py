@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, duck
 from epilake.operators import gold_sql as G
 from epilake.operators import quality_sql as Q
+from epilake.operators import series_sql as C
 from epilake.operators import silver_sql as S
 from epilake.plans import jobs
 
+def _calendar(spark, raw_dir):
+    """Sums that cancel out miss 0 by rounding errors, differently in both engines."""
+    df = jobs.calendar(spark, raw_dir)
+    return df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
+
+
+ROUNDED_CALENDAR_SQL = f"""SELECT iso_code, date, has_report, round(cases_per_day, 6) AS cases_per_day, round(cases_7d, 6) AS cases_7d,
+  round(deaths_per_day, 6) AS deaths_per_day, round(deaths_7d, 6) AS deaths_7d FROM ({C.CALENDAR_SERIES_SQL})"""
+
 CLOCK = ("_ingested_at", "created_at")
 
 # (job, reference SQL, ordered comparison)
@@ -68,6 +79,9 @@ CASES = {
     "shape": (jobs.shape, Q.PROFILE_SHAPE_SQL, False),
     "nulls": (jobs.nulls, Q.PROFILE_NULLS_SQL, False),
     "numeric_summary": (jobs.numeric_summary, Q.PROFILE_NUMERIC_SQL, False),
+    "calendar": (_calendar, ROUNDED_CALENDAR_SQL, False),
+    "layer_accounts": (jobs.layer_accounts, C.LAYER_ACCOUNTS_SQL, False),
+    "factor_correlations": (jobs.factor_correlations, C.FACTOR_CORRELATIONS_SQL, False),
     "text_summary": (jobs.text_summary, Q.PROFILE_CATEGORICAL_SQL, False),
 }
 
