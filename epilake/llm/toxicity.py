@@ -1,14 +1,15 @@
 """Toxic documents by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text.  Every
-window of a few words is compressed with both; a window that the toxic dictionary makes
-shorter speaks for toxic text.  How much each difference in length says is calibrated on
-the labelled rows, and so is the score of a document, which sums over all its windows.
-
-A dictionary holds the words that mark its class, in front of the common words, which
-both share so that they cancel.  A word marks a class if it follows significantly more
-different words there: counting predecessors instead of occurrences keeps the random
-words of a text that was copied many times out.
+Two zstandard dictionaries are made, one of toxic and one of ordinary text.  Every word is
+a window: set in a frame that both dictionaries know, it is compressed with each of them.
+How short both make it tells whether the word belongs to one of the classes.  What a pair
+of lengths says is calibrated on the labelled rows, and so is the score of a document,
+which sums over all its words.
+
+A dictionary holds the word beginnings that mark its class: insults come with many
+endings.  A beginning marks a class if its words follow significantly more different words
+there; counting predecessors instead of occurrences keeps text that was copied many
+times out.
 """
 
 from __future__ import annotations
@@ -24,29 +25,32 @@ from pyspark.sql import functions as F
 
 from epilake.llm.common import as_bytes, stored, text_or_empty, words_of
 
-#: Differences beyond this many bytes count as this many.
-MOST = 12
+#: Stands around every word, so that short ones can be matched too.
+FRAME = b"0123456789 abcdefghijklmnopqrstuvwxyz"
+#: A word beyond this many bytes counts as this many.
+MOST = 24
+#: Shortest beginning of a word, in bytes.
+STEM = 4
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
-                    toxic_rows: int, ordinary_rows: int) -> tuple[DataFrame, dict[int, int]]:
-    """A bounded sample of labelled rows (text, toxic), and the number of labels per class.
+                    toxic_rows: int, ordinary_rows: int) -> DataFrame:
+    """A bounded sample of labelled rows (text, toxic).
 
     Rows are taken in the order of a hash of their id.  Labels that are NULL are left
     out; a row labelled twice is toxic if either label says so.
     """
     known = labels.where("toxic IN (0, 1)").groupBy(id_col).agg(F.max("toxic").alias("toxic"))
-    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = F.xxhash64(id_col)
     chosen = (known.where("toxic = 1").orderBy(order).limit(toxic_rows)
               .unionByName(known.where("toxic = 0").orderBy(order).limit(ordinary_rows)))
     texts = docs.select(id_col, text_or_empty(text_col).alias("text"))
     rows = texts.join(F.broadcast(chosen), id_col).select("text", "toxic")
-    return stored(rows, "toxicity-sample"), totals
+    return stored(rows, "toxicity-sample")
 
 
-def class_words(sample: DataFrame, common: int, marking: int, least: float = 24.0) -> tuple[list[bytes], ...]:
-    """Words that mark toxic text, words that mark ordinary text, and the most common words."""
+def class_stems(sample: DataFrame, marking: int, least: float = 24.0) -> tuple[list[bytes], list[bytes]]:
+    """Word beginnings that mark toxic text, and those that mark ordinary text; whole words end in a space."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()):
@@ -57,70 +61,83 @@ def class_words(sample: DataFrame, common: int, marking: int, least: float = 24.
                                            pa.array([toxic] * len(pairs), pa.int32())], names=["word", "before", "toxic"])
 
     pairs = sample.mapInArrow(contexts, "word binary, before binary, toxic int").distinct()
-    counts = stored(pairs.groupBy("word").agg(F.sum("toxic").cast("double").alias("a"),
-                                              F.sum(1 - F.col("toxic")).cast("double").alias("b")), "class-words")
+    words = stored(pairs.groupBy("word").agg(F.sum("toxic").cast("double").alias("a"),
+                                             F.sum(1 - F.col("toxic")).cast("double").alias("b")), "class-words")
     a, b = F.col("a"), F.col("b")
-    toxic, ordinary = (x or 0.0 for x in counts.agg(F.sum(a), F.sum(b)).first())
+    toxic, ordinary = (x or 0.0 for x in words.agg(F.sum(a), F.sum(b)).first())
     share = toxic / max(toxic + ordinary, 1.0)
+    ends = F.sequence(F.lit(STEM), F.greatest(F.octet_length("word") + 1, F.lit(STEM)))
+    whole = F.concat("word", F.lit(b" "))
+    stems = (words.select(whole.alias("whole"), F.explode(ends).alias("end"), "a", "b")
+             .groupBy(F.expr("substring(whole, 1, end)").alias("stem")).agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
 
     def part(n: Column, expected: float) -> Column:
         return F.when(n > 0, n * F.log(n / ((a + b) * F.lit(max(expected, 1e-9))))).otherwise(0.0)
 
-    marks = (counts.withColumn("strength", 2 * (part(a, share) + part(b, 1 - share))).where(F.col("strength") > least)
+    marks = (stems.withColumn("strength", 2 * (part(a, share) + part(b, 1 - share))).where(F.col("strength") > least)
              .withColumn("odds", a * (1 - share) / (b * share + 1e-9)))
-    strongest = F.desc("strength"), "word"
-    return (_words(marks.where("odds > 3").orderBy(*strongest).limit(marking)),
-            _words(marks.where("odds < 1 / 3D").orderBy(*strongest).limit(marking)),
-            _words(counts.orderBy(F.desc("b"), "word").limit(common)))
+    strongest = F.desc("strength"), F.length("stem"), "stem"
+    return tuple(_apart(marks.where(odds).orderBy(*strongest).limit(marking)) for odds in ("odds > 3", "odds < 1 / 3D"))
 
 
-def _words(rows: DataFrame) -> list[bytes]:
-    """Weakest first: zstandard reaches the end of a dictionary with the shortest codes."""
-    return [bytes(r["word"]) for r in rows.collect()][::-1]
+def _apart(rows: DataFrame) -> list[bytes]:
+    """The strongest stems of which none begins another, weakest first: zstandard reaches the end with the shortest codes."""
+    kept: list[bytes] = []
+    for stem in (bytes(r["stem"]) for r in rows.collect()):
+        if not any(stem.startswith(k) or k.startswith(stem) for k in kept):
+            kept.append(stem)
+    return kept[::-1]
 
 
 @dataclass
-class WindowDifference:
-    """How many bytes shorter the toxic dictionary makes each window of a text."""
+class WordLengths:
+    """How many bytes each dictionary needs for a word, as one number: a cell of a table of both lengths."""
 
-    toxic: bytes
-    ordinary: bytes
-    window: int = 8
+    toxic: list[bytes]
+    ordinary: list[bytes]
     level: int = 6
 
     def __getstate__(self):
-        return self.toxic, self.ordinary, self.window, self.level
+        return self.toxic, self.ordinary, self.level
 
     def __setstate__(self, state):
         self.__init__(*state)
 
     def __post_init__(self):
-        self.compress = [self._compressor(d) for d in (self.ordinary, self.toxic)]
+        self.compress = [self._compressor(stems) for stems in (self.ordinary, self.toxic)]
+        self.frame = [len(compress(FRAME + b" " + FRAME)) for compress in self.compress]
 
-    def _compressor(self, content: bytes):
+    def _compressor(self, stems: list[bytes]):
         settings = zstandard.ZstdCompressionParameters.from_level(
-            self.level, min_match=3, write_content_size=False, write_dict_id=False, write_checksum=False)
-        words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(dict_data=words, compression_params=settings).compress
+            self.level, min_match=5, write_content_size=False, write_dict_id=False, write_checksum=False)
+        content = zstandard.ZstdCompressionDict(b" %b %b" % (b" ".join(stems), FRAME), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
 
-    def counts(self, text: bytes) -> np.ndarray:
-        """Number of windows by difference, from -MOST to MOST."""
-        words, (ordinary, toxic) = words_of(text), self.compress
-        windows = [b" %b " % b" ".join(words[i:i + self.window]) for i in range(0, len(words), self.window)]
-        found = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows], np.int64)
-        return np.bincount(np.clip(found, -MOST, MOST) + MOST, minlength=2 * MOST + 1)
+    def cell(self, word: bytes) -> int:
+        window = b"%b %b %b" % (FRAME, word, FRAME)
+        ordinary, toxic = (min(max(len(c(window)) - f, 0), MOST) for c, f in zip(self.compress, self.frame))
+        return ordinary * (MOST + 1) + toxic
 
 
 @dataclass
 class ToxicityModel:
-    difference: WindowDifference
+    lengths: WordLengths
     evidence: np.ndarray
     slope: float
     offset: float
+    remember: int = 1_000_000
+
+    def __post_init__(self):
+        self.known: dict[bytes, float] = {}
 
     def score(self, text: bytes) -> float:
-        """Probability that the text is toxic."""
-        return float(_logistic(self.slope * _bounded(self.difference.counts(text) @ self.evidence) + self.offset))
+        """Probability that the text is toxic, where both classes are alike common."""
+        words = words_of(text)
+        if len(self.known) > self.remember:
+            self.known = {}
+        for word in set(words).difference(self.known):
+            self.known[word] = float(self.evidence[self.lengths.cell(word)])
+        return float(_logistic(self.slope * _bounded(sum(map(self.known.__getitem__, words))) + self.offset))
 
 
 def _logistic(x):
@@ -142,33 +159,38 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int =
     return float(beta[0]), float(beta[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          toxic_rows: int = 2_000, ordinary_rows: int = 6_000, common: int = 2_000, marking: int = 2_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_rows: int = 2_000,
+          ordinary_rows: int = 6_000, marking: int = 2_000, caution: float = 2.0) -> ToxicityModel:
     """Fit dictionaries, evidence and calibration on a bounded sample of labelled rows.
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1).  At most ``toxic_rows`` and
-    ``ordinary_rows`` labelled documents are used, whole.  Without labels every text
-    scores one half; with one class only, scores follow that class.
+    ``ordinary_rows`` labelled documents are used, whole.  In the calibration the toxic
+    ones together weigh ``caution`` times as much as the ordinary ones.  Without labels
+    every text scores one half; with one class only, scores follow that class.
     """
-    sample, totals = training_sample(docs, labels, id_col, text_col, toxic_rows, ordinary_rows)
-    toxic, ordinary, shared = class_words(sample, common, marking)
-    shared = [w for w in shared if w not in set(toxic + ordinary)]
-    pad = [b"a", b"the"]  # a dictionary can't be empty
-    difference = WindowDifference(b" %b " % b" ".join(toxic + shared + pad), b" %b " % b" ".join(ordinary + shared + pad))
+    sample = training_sample(docs, labels, id_col, text_col, toxic_rows, ordinary_rows)
+    lengths = WordLengths(*class_stems(sample, marking))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [difference.counts(t).tolist() for t in as_bytes(batch.column(0))]
-            yield pa.record_batch([pa.array(counts, pa.list_(pa.int64())), batch.column(1)], names=["counts", "toxic"])
+            found = [np.unique([lengths.cell(w) for w in words_of(t)], return_counts=True) for t in as_bytes(batch.column(0))]
+            cells, counts = ([x.astype(np.int64).tolist() for x in part] for part in zip(*found)) if found else ([], [])
+            yield pa.record_batch([pa.array(cells, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64())), batch.column(1)],
+                                  names=["cells", "counts", "toxic"])
 
-    rows = sample.mapInArrow(measure, "counts array<long>, toxic int").collect()
-    counts = np.array([r["counts"] for r in rows], np.int64).reshape(-1, 2 * MOST + 1)
+    rows = sample.mapInArrow(measure, "cells array<long>, counts array<long>, toxic int").collect()
     y = np.array([r["toxic"] for r in rows], float)
-    seen = [counts[y == c].sum(0) + 0.5 for c in (0, 1)]
-    evidence = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
-    weight = np.where(y == 1, totals.get(1, 0) / max((y == 1).sum(), 1), totals.get(0, 0) / max((y == 0).sum(), 1))
-    slope, offset = fit_logistic(_bounded(counts @ evidence), y, weight / max(weight.sum(), 1) * len(y))
-    return ToxicityModel(difference, evidence, slope, offset)
+    seen = np.zeros((2, (MOST + 1) ** 2))
+    for r in rows:
+        seen[r["toxic"], r["cells"]] += r["counts"]
+    # Ten words as in all texts together are added to both classes, so that what was never seen says nothing.
+    usual = 10 * (seen.sum(0) + 1e-9) / (seen.sum() + 1e-9)
+    ordinary, toxic = (np.log((n + usual) / (n.sum() + 10)) for n in seen)
+    evidence = toxic - ordinary
+    x = np.array([evidence[r["cells"]] @ np.array(r["counts"], float) if r["cells"] else 0.0 for r in rows])
+    weight = np.where(y == 1, caution / max(y.sum(), 1), 1 / max((1 - y).sum(), 1))
+    slope, offset = fit_logistic(_bounded(x), y, weight / max(weight.sum(), 1e-9) * len(y))
+    return ToxicityModel(lengths, evidence, slope, offset)
 
 
 def toxicity(model: ToxicityModel, text_col: str = "text") -> Column:
