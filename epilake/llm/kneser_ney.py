@@ -4,7 +4,8 @@ Training counts runs of ``order`` words in every task, then merges them by the l
 of the hash of all but their last word.  Merged runs without their first word are those of
 the next lower order, which count how many different words precede them, and so on down to
 single words.  Each shard is written to the shared folder as sorted hash arrays: the runs
-with their counts, and their contexts with the figures that smoothing needs.  Workers map
+with their counts, and the contexts that occur more than once with the figures that smoothing
+needs.  Most contexts occur once, and these are known by their own run.  Workers map
 these files into memory and look hashes up by binary search, so a worker's own memory does
 not grow with the model.
 
@@ -192,10 +193,12 @@ def _write_runs(folder: str, level: int, order: int, bits: int):
         counts = runs.count if level == order else runs.left
         save_array(folder, f"runs{level}-{shard}", runs.keys)
         save_array(folder, f"counts{level}-{shard}", small(counts))
-        keys, at = np.unique(context_keys(runs.words), return_inverse=True)
-        context = [np.bincount(at, weights, len(keys)) for weights in (counts, counts == 1, counts == 2, counts > 2)]
-        save_array(folder, f"contexts{level}-{shard}", keys)
-        save_array(folder, f"figures{level}-{shard}", small(np.stack(context, axis=1)))
+        keys, first, at = np.unique(context_keys(runs.words), return_index=True, return_inverse=True)
+        context = np.stack([np.bincount(at, w, len(keys)) for w in (counts, counts == 1, counts == 2, counts > 2)], axis=1)
+        # A context of a single run counted once is left out, unless it ends in a begin mark and so is no run itself.
+        listed = (context[:, 0] > 1) | (runs.words[-2][first] == BEGIN)
+        save_array(folder, f"contexts{level}-{shard}", keys[listed])
+        save_array(folder, f"figures{level}-{shard}", small(context[listed]))
         shorter = Runs.merge(runs.words[1:], runs.count, np.ones(len(runs.keys), np.uint64), bits)
         return pa.Table.from_pylist([{"shard": shard, "figures": _figures(table, level, order, counts)},
                                      *shorter.packed(bits)], schema=RUNS_ARROW)
@@ -256,18 +259,23 @@ class LanguageModel:
         word = self._find(runs[-1], ("runs1", "counts1"), WORD)
         taken = np.array(self.discounts)
         left = word["left"].astype(float)
+        starts = np.cumsum(sizes) - sizes
+        run_known = left > 0
         p = (left - taken[0][np.minimum(left, 3).astype(int)]) / max(self.lefts, 1) + self.new_word_share / (self.distinct + 1)
         for level in range(2, self.order + 1):
             before, own = context_keys(runs[-level:]), taken[level - 1]
             count = self._find(pair_keys(before, runs[-1], self.bits), (f"runs{level}", f"counts{level}"), float)
             context = self._find(before, (f"contexts{level}", f"figures{level}"), float, len(CONTEXT))
-            context = dict(zip(CONTEXT, context.T))
+            # What precedes a word is the run, one word shorter, that ended at the word before.
+            once = np.r_[False, run_known[:-1]][:len(run_known)] & (context[:, 0] == 0)
+            once[starts] = False
+            context[once] = 1, 1, 0, 0
+            context, run_known = dict(zip(CONTEXT, context.T)), count > 0
             known = context["total"] > 0
             total = np.where(known, context["total"], 1)
             passed = (own[1] * context["once"] + own[2] * context["twice"] + own[3] * context["more"]) / total
             p = (count - own[np.minimum(count, 3).astype(int)]) / total + np.where(known, passed, 1) * p
         base = np.log10((word["count"] + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-        starts = np.cumsum(sizes) - sizes
         return sizes, _sums((word["count"] > 0).astype(np.int64), starts), _sums(base, starts), _sums(np.log10(p), starts)
 
 
