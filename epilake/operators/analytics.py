@@ -307,9 +307,13 @@ def correlate_factors(latest: DataFrame, dim: DataFrame, enriched: DataFrame, re
     ranked = long.select("factor", "outcome", *(F.when(both, F.col(c)).alias(c) for c in "xy"),
                          *(F.when(both, mean_rank(c)).alias(f"{c}_rank") for c in "xy"))
     varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+
+    def correlation(a: str, b: str) -> Column:
+        # Spark's own corr fails on constant values in ANSI mode.
+        return F.when(varied, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+
     return ranked.groupBy("factor", "outcome").agg(
-        F.count("x").alias("n"), F.when(varied, F.corr("x", "y")).alias("pearson"),
-        F.when(varied, F.corr("x_rank", "y_rank")).alias("spearman"))
+        F.count("x").alias("n"), correlation("x", "y").alias("pearson"), correlation("x_rank", "y_rank").alias("spearman"))
 
 
 def incidence_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -137,7 +137,9 @@ def build_table(wh: Warehouse, key: tuple[str, str], inputs: dict[str, DataFrame
     layer, table = key
     if layer == "bronze":
         return silver.flatten_countries(inputs[table]) if table == T.FEED else inputs[table]
-    parents = [wh.read(*source) for source in SOURCES[key]]
+    # A partial refresh of a new warehouse finds no bronze table yet.
+    parents = [wh.read(*source) if wh.current_version(*source) else build_table(wh, source, inputs, now)
+               for source in SOURCES[key]]
     builders = {
         **{panel: lambda raw, name=name: silver.clean_panel(raw, silver.PANEL_COLUMNS[name], now)
            for name, panel in PANELS.items()},
