@@ -1,7 +1,8 @@
 """Interpolated modified Kneser-Ney model, counted in Spark and mapped by workers.
 
-Training counts runs of ``order`` words in every task, then merges them by the leading bits
-of the hash of all but their last word.  Merged runs without their first word are those of
+Training first numbers the distinct words, so that later steps pass on short numbers in place
+of hashes.  It counts runs of ``order`` words in every task, then merges them by the leading
+bits of the hash of all but their last word.  Merged runs without their first word are those of
 the next lower order, which count how many different words precede them, and so on down to
 single words.  Each shard is written to the shared folder as sorted hash arrays: the runs
 with their counts, and the contexts that occur more than once with the figures that smoothing
@@ -29,17 +30,27 @@ from pyspark.sql import functions as F
 
 from epilake.llm.common import LOWER, as_bytes, new_folder, text_or_empty
 
-#: Hashes of the marks; words hold no white space, so none of them hashes these bytes.
-BEGIN, END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" begin ", b" end "))
+#: A word's number times SPREAD stands for the word: it is as good as a hash, and UNSPREAD gives the number back.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+UNSPREAD = np.uint64(pow(int(SPREAD), -1, 1 << 64))
+#: The begin mark has number 1, and 0 stands for unknown words.
+BEGIN = SPREAD
+#: Words hold no white space, so none of them hashes these bytes.
+END = np.uint64(xxhash.xxh64_intdigest(b" end "))
 
 #: Sum of the counts that follow a context; different successors counted once, twice, more often.
 CONTEXT = ("total", "once", "twice", "more")
 #: count: occurrences as a token; left: different predecessors.
 WORD = np.dtype([("count", "<u8"), ("left", "<u8")])
 #: Runs of words on their way to a shard: its distinct words, and the runs as places in them.
-RUNS = "shard int, size long, words binary, places binary, count binary, left binary, figures array<double>"
-RUNS_ARROW = pa.schema([("shard", pa.int32()), ("size", pa.int64()), *((n, pa.binary()) for n in ("words", "places", "count", "left")),
+RUNS = ("shard int, size long, distinct long, words binary, places binary, count binary, left binary, "
+        "figures array<double>")
+RUNS_ARROW = pa.schema([("shard", pa.int32()), ("size", pa.int64()), ("distinct", pa.int64()),
+                        *((n, pa.binary()) for n in ("words", "places", "count", "left")),
                         ("figures", pa.list_(pa.float64()))])
+#: Distinct words on their way to a shard.
+WORDS = "shard int, size long, words binary"
+WORDS_ARROW = pa.schema([("shard", pa.int32()), ("size", pa.int64()), ("words", pa.binary())])
 
 
 def token_hashes(text: bytes, begins: int = 1) -> np.ndarray:
@@ -61,9 +72,30 @@ def shard_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
+def found(keys: np.ndarray, folder: str, name: str, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Shard by shard, which of the sorted ``keys`` the stored array holds, and where."""
+    shards, starts = np.unique(shard_of(keys, bits), return_index=True)
+    for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(keys)]):
+        known = mapped(folder, f"{name}-{shard}")
+        if len(known):
+            at = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
+            hit = np.flatnonzero(known[at] == keys[start:end])
+            yield shard, start + hit, at[hit]
+
+
+def numbered(tokens: np.ndarray, folder: str, bits: int) -> np.ndarray:
+    """Hashes of words turned into their spread numbers."""
+    words, places = np.unique(tokens, return_inverse=True)
+    numbers = np.zeros(len(words), np.uint64)
+    for shard, hit, at in found(words, folder, "words", bits):
+        numbers[hit] = (at << bits | shard) + 2
+    numbers[words == BEGIN] = 1
+    return (numbers * SPREAD)[places]
+
+
 def pair_keys(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
     """Hash of a word pair that keeps the first word's shard in its leading bits."""
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) ^ second
+    mixed = first * SPREAD ^ second
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     low = np.uint64((1 << 64 - bits) - 1)
@@ -88,6 +120,16 @@ def squeezed(values: np.ndarray) -> bytes:
     return pa.compress(values.tobytes(), "zstd", asbytes=True)
 
 
+def squeezed_steps(values: np.ndarray) -> bytes:
+    """Ascending whole numbers as the steps between them, high bytes apart from low ones."""
+    return squeezed(np.diff(values, prepend=np.uint64(0)).view("u1").reshape(-1, 8).T)
+
+
+def expanded_steps(data: bytes, length: int) -> np.ndarray:
+    steps = np.ascontiguousarray(expanded(data, "u1", 8 * length).reshape(8, -1).T)
+    return np.cumsum(steps.view("<u8").reshape(-1), dtype=np.uint64)
+
+
 def expanded(data: bytes, kind: str, length: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, length * np.dtype(kind).itemsize, "zstd"), kind)
 
@@ -114,11 +156,11 @@ class Runs:
         """One row for each shard that has any."""
         shards, starts = np.unique(shard_of(self.keys, bits), return_index=True)
         for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(self.keys)]):
-            words, places = np.unique(np.concatenate([w[start:end] for w in self.words]), return_inverse=True)
+            words, places = np.unique(np.concatenate([w[start:end] for w in self.words]) * UNSPREAD, return_inverse=True)
             places = places.reshape(len(self.words), -1).astype("<u4")
             # In word order, runs that begin alike stand together and compress well.
             order = np.lexsort(places[::-1])
-            yield {"shard": shard, "size": int(end - start), "words": words.tobytes(),
+            yield {"shard": shard, "size": int(end - start), "distinct": len(words), "words": squeezed_steps(words),
                    "places": squeezed(places[:, order].reshape(-1).view("u1").reshape(-1, 4).T),
                    "count": squeezed(self.count[start:end][order]), "left": squeezed(self.left[start:end][order])}
 
@@ -126,34 +168,60 @@ class Runs:
     def unpack(cls, table: pa.Table, order: int, bits: int) -> Runs:
         """Merge the rows of one shard."""
         parts = [[np.zeros(0, np.uint64)] * (order + 2)]
-        for row in table.select(["size", "words", "places", "count", "left"]).to_pylist():
+        for row in table.drop_columns(["shard", "figures"]).to_pylist():
             if size := row["size"]:
                 planes = expanded(row["places"], "u1", 4 * order * size).reshape(4, -1)
                 places = np.ascontiguousarray(planes.T).view("<u4").reshape(order, size)
-                parts.append([*np.frombuffer(row["words"], "<u8")[places],
+                parts.append([*(expanded_steps(row["words"], row["distinct"]) * SPREAD)[places],
                               *(expanded(row[n], "<u8", size) for n in ("count", "left"))])
         *words, count, left = map(np.concatenate, zip(*parts))
         return cls.merge(words, count, left, bits)
 
 
-def _count_runs(order: int, bits: int, batch_tokens: int):
-    def packed(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        words = runs_of(np.concatenate(texts), order)
-        ones = np.ones(len(words[0]), np.uint64)
-        for row in Runs.merge(words, ones, ones, bits).packed(bits):
-            yield pa.RecordBatch.from_pylist([row], schema=RUNS_ARROW)
+def _token_batches(batches: Iterator[pa.RecordBatch], begins: int, batch_tokens: int) -> Iterator[np.ndarray]:
+    """Hashes of whole texts, about ``batch_tokens`` at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for text in as_bytes(batch.column(0)):
+            held.append(token_hashes(text, begins))
+            size += len(held[-1])
+            if size >= batch_tokens:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _distinct_words(bits: int, batch_tokens: int):
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _token_batches(batches, 0, batch_tokens):
+            words = np.unique(tokens)
+            shards, starts = np.unique(shard_of(words, bits), return_index=True)
+            for shard, part in zip(shards.tolist(), np.split(words, starts[1:])):
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "size": len(part), "words": squeezed_steps(part)}],
+                                                 schema=WORDS_ARROW)
+    return distinct
+
+
+def _write_vocabulary(folder: str):
+    """Write one shard's distinct words; a word's place there gives its number."""
+    def merge(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        parts = [expanded_steps(row["words"], row["size"]) for row in table.to_pylist() if row["size"]]
+        words = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]))
+        save_array(folder, f"words-{shard}", words)
+        return pa.table({"size": pa.array([len(words)], pa.int64())})
+    return merge
+
 
+def _count_runs(folder: str, order: int, bits: int, batch_tokens: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for text in as_bytes(batch.column(0)):
-                held.append(token_hashes(text, order - 1))
-                size += len(held[-1])
-                if size >= batch_tokens:
-                    yield from packed(held)
-                    held, size = [], 0
-        if held:
-            yield from packed(held)
+        for tokens in _token_batches(batches, order - 1, batch_tokens):
+            words = runs_of(numbered(tokens, folder, bits), order)
+            ones = np.ones(len(words[0]), np.uint64)
+            # What precedes the longest runs doesn't matter.
+            for row in Runs.merge(words, ones, np.zeros_like(ones), bits).packed(bits):
+                yield pa.RecordBatch.from_pylist([row], schema=RUNS_ARROW)
     return count
 
 
@@ -243,19 +311,14 @@ class LanguageModel:
         """Values of keys, zero where a key is unknown."""
         keys, places = np.unique(wanted, return_inverse=True)
         out = np.zeros((len(keys), *width), kind)
-        shards, starts = np.unique(shard_of(keys, self.bits), return_index=True)
-        for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(keys)]):
-            known, values = (mapped(self.folder, f"{name}-{shard}") for name in names)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
-                hit = np.flatnonzero(known[at] == keys[start:end])
-                out[start + hit] = values[at[hit]]
+        for shard, hit, at in found(keys, self.folder, names[0], self.bits):
+            out[hit] = mapped(self.folder, f"{names[1]}-{shard}")[at]
         return out[places]
 
     def score(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, unigram baseline and log10 probability of each text."""
         sizes = np.array([len(t) - self.order + 1 for t in texts])
-        runs = runs_of(np.concatenate(texts), self.order)
+        runs = runs_of(numbered(np.concatenate(texts), self.folder, self.bits), self.order)
         word = self._find(runs[-1], ("runs1", "counts1"), WORD)
         taken = np.array(self.discounts)
         left = word["left"].astype(float)
@@ -297,9 +360,13 @@ def train(docs: DataFrame, text_col: str = "text", shard_chars: int = 16_000_000
     bits = max(chars // shard_chars, 0).bit_length()
     folder = new_folder(spark, "ngrams")
     folder = folder if "://" in folder or not folder.startswith("file:") else "file://" + folder[5:]
-    counted = docs.select(text_or_empty(text_col)).mapInArrow(_count_runs(order, bits, batch_tokens), RUNS)
-    # Every shard has a row, so that its files exist even if no run falls into it.
-    runs = counted.unionByName(spark.range(1 << bits).select(F.col("id").cast("int").alias("shard")), allowMissingColumns=True)
+    texts = docs.select(text_or_empty(text_col))
+    # Every shard has a row, so that its files exist even if nothing falls into it.
+    shards = spark.range(1 << bits).select(F.col("id").cast("int").alias("shard"))
+    words = texts.mapInArrow(_distinct_words(bits, batch_tokens), WORDS).unionByName(shards, allowMissingColumns=True)
+    words.groupBy("shard").applyInArrow(_write_vocabulary(folder), "size long").agg(F.sum("size")).first()
+    counted = texts.mapInArrow(_count_runs(folder, order, bits, batch_tokens), RUNS)
+    runs = counted.unionByName(shards, allowMissingColumns=True)
     for level in range(order, 1, -1):
         runs = runs.groupBy("shard").applyInArrow(_write_runs(folder, level, order, bits), RUNS)
     totals = runs.groupBy("shard").applyInArrow(_write_words(folder, order, bits), "shard int, totals array<double>").collect()
