@@ -8,7 +8,8 @@ single words.  Each shard is written to the shared folder as sorted hash arrays:
 with their counts, and the contexts that occur more than once with the figures that smoothing
 needs.  Most contexts occur once, and these are known by their own run.  Workers map
 these files into memory and look hashes up by binary search, so a worker's own memory does
-not grow with the model.
+not grow with the model.  Of the hash of a run, about 50 bits beside those of its shard are
+kept, so an unknown run is taken for a known one about once in a billion times.
 
 Texts are words followed by one end token; begin marks are only ever a context.
 """
@@ -40,8 +41,6 @@ END = np.uint64(xxhash.xxh64_intdigest(b" end "))
 
 #: Sum of the counts that follow a context; different successors counted once, twice, more often.
 CONTEXT = ("total", "once", "twice", "more")
-#: count: occurrences as a token; left: different predecessors.
-WORD = np.dtype([("count", "<u8"), ("left", "<u8")])
 #: Runs of words on their way to a shard: its distinct words, and the runs as places in them.
 RUNS = ("shard int, size long, distinct long, words binary, places binary, count binary, left binary, "
         "figures array<double>")
@@ -72,15 +71,52 @@ def shard_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
+def cut_keys(keys: np.ndarray, shard_bits: int, cell_bits: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each key of a shard, and as many of the bits that follow as ``kind`` holds."""
+    rest = keys << np.uint64(shard_bits)
+    cells = (rest >> np.uint64(64 - cell_bits)).astype(np.int64)
+    return cells, (rest << np.uint64(cell_bits) >> np.uint64(64 - 8 * kind.itemsize)).astype(kind)
+
+
+def save_keys(folder: str, name: str, keys: np.ndarray, bits: int, kind: str = "<u4") -> None:
+    """Write a shard's sorted keys, cut short, and where each cell of about ten keys begins."""
+    cell_bits = max(len(keys) // 8, 1).bit_length()
+    cells, cuts = cut_keys(keys, bits, cell_bits, np.dtype(kind))
+    save_array(folder, name, cuts)
+    save_array(folder, f"{name}-cells", small(np.searchsorted(cells, np.arange((1 << cell_bits) + 1))))
+
+
 def found(keys: np.ndarray, folder: str, name: str, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Shard by shard, which of the sorted ``keys`` the stored array holds, and where."""
+    """Shard by shard, which of the sorted ``keys`` are stored, and where."""
     shards, starts = np.unique(shard_of(keys, bits), return_index=True)
     for shard, start, end in zip(shards.tolist(), starts, [*starts[1:], len(keys)]):
-        known = mapped(folder, f"{name}-{shard}")
-        if len(known):
-            at = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
-            hit = np.flatnonzero(known[at] == keys[start:end])
-            yield shard, start + hit, at[hit]
+        cuts, begins = (mapped(folder, f"{name}-{shard}{part}") for part in ("", "-cells"))
+        cells, wanted = cut_keys(keys[start:end], bits, (len(begins) - 1).bit_length() - 1, cuts.dtype)
+        low, high = begins[cells].astype(np.int64), begins[cells + 1].astype(np.int64)
+        ends = high.copy()
+        while len(open_ := np.flatnonzero(low < high)):
+            middle = (low[open_] + high[open_]) // 2
+            less = cuts[middle] < wanted[open_]
+            low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+        hit = np.flatnonzero(low < ends)
+        hit = hit[cuts[low[hit]] == wanted[hit]]
+        yield shard, start + hit, low[hit]
+
+
+def save_counts(folder: str, name: str, values: np.ndarray) -> None:
+    """Write whole numbers as single bytes, and the few from 255 on in full beside them."""
+    large = np.flatnonzero(values >= 255)
+    save_array(folder, name, np.minimum(values, 255).astype("u1"))
+    save_array(folder, f"{name}-large", np.stack([large, values.reshape(-1)[large]]).astype("<u8"))
+
+
+def counts_at(folder: str, name: str, places: np.ndarray) -> np.ndarray:
+    """The numbers (or rows of numbers) that :func:`save_counts` wrote, at some places."""
+    short, (large, full) = mapped(folder, name), mapped(folder, f"{name}-large")
+    out = short[places].astype(float)
+    row, *column = np.nonzero(out == 255)
+    out[row, *column] = full[np.searchsorted(large, np.ravel_multi_index((places[row], *column), short.shape))]
+    return out
 
 
 def numbered(tokens: np.ndarray, folder: str, bits: int) -> np.ndarray:
@@ -203,13 +239,13 @@ def _distinct_words(bits: int, batch_tokens: int):
     return distinct
 
 
-def _write_vocabulary(folder: str):
+def _write_vocabulary(folder: str, bits: int):
     """Write one shard's distinct words; a word's place there gives its number."""
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         parts = [expanded_steps(row["words"], row["size"]) for row in table.to_pylist() if row["size"]]
         words = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]))
-        save_array(folder, f"words-{shard}", words)
+        save_keys(folder, f"words-{shard}", words, bits, "<u8")
         return pa.table({"size": pa.array([len(words)], pa.int64())})
     return merge
 
@@ -259,14 +295,14 @@ def _write_runs(folder: str, level: int, order: int, bits: int):
     def merge(table: pa.Table) -> pa.Table:
         shard, runs = table.column("shard")[0].as_py(), Runs.unpack(table, level, bits)
         counts = runs.count if level == order else runs.left
-        save_array(folder, f"runs{level}-{shard}", runs.keys)
-        save_array(folder, f"counts{level}-{shard}", small(counts))
+        save_keys(folder, f"runs{level}-{shard}", runs.keys, bits)
+        save_counts(folder, f"counts{level}-{shard}", counts)
         keys, first, at = np.unique(context_keys(runs.words), return_index=True, return_inverse=True)
         context = np.stack([np.bincount(at, w, len(keys)) for w in (counts, counts == 1, counts == 2, counts > 2)], axis=1)
         # A context of a single run counted once is left out, unless it ends in a begin mark and so is no run itself.
         listed = (context[:, 0] > 1) | (runs.words[-2][first] == BEGIN)
-        save_array(folder, f"contexts{level}-{shard}", keys[listed])
-        save_array(folder, f"figures{level}-{shard}", small(context[listed]))
+        save_keys(folder, f"contexts{level}-{shard}", keys[listed], bits)
+        save_counts(folder, f"figures{level}-{shard}", context[listed])
         shorter = Runs.merge(runs.words[1:], runs.count, np.ones(len(runs.keys), np.uint64), bits)
         return pa.Table.from_pylist([{"shard": shard, "figures": _figures(table, level, order, counts)},
                                      *shorter.packed(bits)], schema=RUNS_ARROW)
@@ -277,11 +313,9 @@ def _write_words(folder: str, order: int, bits: int):
     """Merge one shard's words, write them, return the model's totals over them."""
     def merge(table: pa.Table) -> pa.Table:
         shard, runs = table.column("shard")[0].as_py(), Runs.unpack(table, 1, bits)
-        words = np.empty(len(runs.keys), WORD)
-        words["count"], words["left"] = runs.count, runs.left
-        save_array(folder, f"runs1-{shard}", runs.keys)
-        save_array(folder, f"counts1-{shard}", words)
-        totals = [float(runs.count.sum()), float(len(words)), float(runs.left.sum()), *_figures(table, 1, order, runs.left)]
+        save_keys(folder, f"runs1-{shard}", runs.keys, bits, "<u8")
+        save_counts(folder, f"counts1-{shard}", np.stack([runs.count, runs.left], axis=1))
+        totals = [float(runs.count.sum()), float(len(runs.keys)), float(runs.left.sum()), *_figures(table, 1, order, runs.left)]
         return pa.table({"shard": pa.array([shard], pa.int32()), "totals": pa.array([totals], pa.list_(pa.float64()))})
     return merge
 
@@ -307,28 +341,27 @@ class LanguageModel:
     discounts: tuple[tuple[float, ...], ...]
     new_word_share: float
 
-    def _find(self, wanted: np.ndarray, names: tuple[str, str], kind, *width: int) -> np.ndarray:
+    def _find(self, wanted: np.ndarray, names: tuple[str, str], *width: int) -> np.ndarray:
         """Values of keys, zero where a key is unknown."""
         keys, places = np.unique(wanted, return_inverse=True)
-        out = np.zeros((len(keys), *width), kind)
+        out = np.zeros((len(keys), *width))
         for shard, hit, at in found(keys, self.folder, names[0], self.bits):
-            out[hit] = mapped(self.folder, f"{names[1]}-{shard}")[at]
+            out[hit] = counts_at(self.folder, f"{names[1]}-{shard}", at)
         return out[places]
 
     def score(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, unigram baseline and log10 probability of each text."""
         sizes = np.array([len(t) - self.order + 1 for t in texts])
         runs = runs_of(numbered(np.concatenate(texts), self.folder, self.bits), self.order)
-        word = self._find(runs[-1], ("runs1", "counts1"), WORD)
+        word_count, left = self._find(runs[-1], ("runs1", "counts1"), 2).T
         taken = np.array(self.discounts)
-        left = word["left"].astype(float)
         starts = np.cumsum(sizes) - sizes
         run_known = left > 0
         p = (left - taken[0][np.minimum(left, 3).astype(int)]) / max(self.lefts, 1) + self.new_word_share / (self.distinct + 1)
         for level in range(2, self.order + 1):
             before, own = context_keys(runs[-level:]), taken[level - 1]
-            count = self._find(pair_keys(before, runs[-1], self.bits), (f"runs{level}", f"counts{level}"), float)
-            context = self._find(before, (f"contexts{level}", f"figures{level}"), float, len(CONTEXT))
+            count = self._find(pair_keys(before, runs[-1], self.bits), (f"runs{level}", f"counts{level}"))
+            context = self._find(before, (f"contexts{level}", f"figures{level}"), len(CONTEXT))
             # What precedes a word is the run, one word shorter, that ended at the word before.
             once = np.r_[False, run_known[:-1]][:len(run_known)] & (context[:, 0] == 0)
             once[starts] = False
@@ -338,8 +371,8 @@ class LanguageModel:
             total = np.where(known, context["total"], 1)
             passed = (own[1] * context["once"] + own[2] * context["twice"] + own[3] * context["more"]) / total
             p = (count - own[np.minimum(count, 3).astype(int)]) / total + np.where(known, passed, 1) * p
-        base = np.log10((word["count"] + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-        return sizes, _sums((word["count"] > 0).astype(np.int64), starts), _sums(base, starts), _sums(np.log10(p), starts)
+        base = np.log10((word_count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
+        return sizes, _sums((word_count > 0).astype(np.int64), starts), _sums(base, starts), _sums(np.log10(p), starts)
 
 
 mapped = functools.lru_cache(maxsize=None)(map_array)
@@ -364,7 +397,7 @@ def train(docs: DataFrame, text_col: str = "text", shard_chars: int = 16_000_000
     # Every shard has a row, so that its files exist even if nothing falls into it.
     shards = spark.range(1 << bits).select(F.col("id").cast("int").alias("shard"))
     words = texts.mapInArrow(_distinct_words(bits, batch_tokens), WORDS).unionByName(shards, allowMissingColumns=True)
-    words.groupBy("shard").applyInArrow(_write_vocabulary(folder), "size long").agg(F.sum("size")).first()
+    words.groupBy("shard").applyInArrow(_write_vocabulary(folder, bits), "size long").agg(F.sum("size")).first()
     counted = texts.mapInArrow(_count_runs(folder, order, bits, batch_tokens), RUNS)
     runs = counted.unionByName(shards, allowMissingColumns=True)
     for level in range(order, 1, -1):
