@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.functions.columns import is_aggregate_code, normalize_code, normalize_text, with_report_date
 from epilake.operators.silver import CASES_COLUMNS, KEY, PANEL_COLUMNS, keyed_rows
 
 
@@ -66,3 +67,25 @@ def compare_deliveries(before: DataFrame, after: DataFrame) -> DataFrame:
             .select(*KEY, "change", F.when(F.col("change") == "changed", changed).alias("changed_columns"),
                     old["new_cases"].alias("cases_before"), new["new_cases"].alias("cases_after"),
                     old["new_deaths"].alias("deaths_before"), new["new_deaths"].alias("deaths_after")))
+
+
+def recover_codes(raw: DataFrame, countries: DataFrame, cases: DataFrame) -> DataFrame:
+    """Raw case rows without a location code, with the code that their location name stands for.
+
+    A name's codes are those found beside it in other case rows or in the flattened
+    country feed; a name with several codes is never guessed.  ``restores_day`` marks rows
+    that would give the case panel a location-day it lacks.  Repeated rows stay.  Names and
+    panel days are unique on their side of the joins, so adaptive execution can split the
+    rows of a very frequent name.
+    """
+    names = (raw.select(normalize_text("location").alias("name"), normalize_code("iso_code").alias("code"))
+             .unionByName(countries.select(normalize_text("country_name").alias("name"), normalize_code("iso_code").alias("code")))
+             .where((F.col("name") != "") & F.col("code").isNotNull()).distinct()
+             .groupBy("name").agg(F.count("*").alias("codes"), F.min("code").alias("code")))
+    lost = with_report_date(raw.where(normalize_code("iso_code").isNull()).select("location", "date"), "date", "day")
+    days = cases.select(F.col("iso_code").alias("code"), F.col("date").alias("day"), F.lit(True).alias("in_panel"))
+    rows = (lost.withColumn("name", normalize_text("location")).join(names, "name", "left")
+            .withColumn("code", F.when(F.col("codes") == 1, F.col("code"))).join(days, ["code", "day"], "left"))
+    restores = F.col("code").isNotNull() & ~is_aggregate_code("code") & F.col("day").isNotNull() & F.col("in_panel").isNull()
+    return rows.select("location", "date", F.col("code").alias("iso_code"), F.coalesce("codes", F.lit(0)).alias("n_codes"),
+                       F.coalesce(restores, F.lit(False)).alias("restores_day"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import epoch_to_date, nan_to_null, normalize_code
+from epilake.operators.quantiles import exact_quantiles
 
 KEY = ["iso_code", "date"]
 
@@ -109,3 +110,26 @@ def change_points(policy_latest: DataFrame) -> DataFrame:
     return (rows.withColumn("previous_level", prev)
             .where(F.col("previous_level").isNotNull() & (F.col("level") != F.col("previous_level")))
             .select("iso_code", "measure", "date", "previous_level", "level"))
+
+
+def policy_effect(policy_latest: DataFrame, reproduction: DataFrame, span: int = 4) -> DataFrame:
+    """Median reproduction number in the weeks around changes of each policy measure.
+
+    One row per measure, direction ('raised' or 'lowered') and week from ``-span`` to
+    ``span``, also where nothing changed.  Week ``k`` is the day ``7 * k`` days after a
+    change; ``n_changes`` counts the changes whose location has a number on that day.
+    """
+    spark = policy_latest.sparkSession
+    weeks = F.sequence(F.lit(-span), F.lit(span))
+    group = ["measure", "direction", "week"]
+    changes = (change_points(policy_latest).where(F.col("measure").isin(LEVELS))
+               .withColumn("direction", F.when(F.col("level") > F.col("previous_level"), "raised").otherwise("lowered"))
+               .select("iso_code", "measure", "direction", F.col("date").alias("changed"), F.explode(weeks).alias("week"))
+               .withColumn("date", F.expr("date_add(changed, 7 * week)")))
+    found = exact_quantiles(changes.join(reproduction, KEY), group, "reproduction_number", [0.5])
+    rows = (spark.range(1).select(F.explode(F.lit(LEVELS)).alias("measure"), F.lit(["raised", "lowered"]).alias("direction"))
+            .select("measure", F.explode("direction").alias("direction"))
+            .select("measure", "direction", F.explode(weeks).alias("week")))
+    return (rows.join(found, group, "left")
+            .select(*group, F.coalesce("n", F.lit(0)).cast("bigint").alias("n_changes"),
+                    F.col("q0").alias("median_reproduction_number")))

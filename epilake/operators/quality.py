@@ -8,6 +8,7 @@ days in the study period.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -67,14 +68,11 @@ def source_coverage(cases: DataFrame, tests: DataFrame, hospital: DataFrame,
                     vaccination: DataFrame) -> DataFrame:
     """Per location: case days, other sources' days on and off case days.
 
-    One full outer join chain on the panel key, all inputs already partitioned on it,
-    then one aggregation per location.
+    The keys of all sources are put together and grouped once by day, then by location.
     """
-    def flag(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*KEY, F.lit(True).alias(name))
-
-    joined = (flag(cases, "_c").join(flag(tests, "_t"), KEY, "full")
-              .join(flag(hospital, "_h"), KEY, "full").join(flag(vaccination, "_v"), KEY, "full"))
+    panels = {"_c": cases, "_t": tests, "_h": hospital, "_v": vaccination}
+    keys = functools.reduce(DataFrame.unionByName, (df.select(*KEY, F.lit(name).alias("_source")) for name, df in panels.items()))
+    joined = keys.groupBy(*KEY).agg(*[F.max(F.when(F.col("_source") == name, True)).alias(name) for name in panels])
     c = F.col("_c").isNotNull()
 
     def n(cond):

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.operators import analytics as A
-from epilake.operators import accounting, gold, policy, profiling, quality, series, silver
+from epilake.operators import accounting, gold, policy, profiling, quality, series, silver, situation
 from epilake.plans.pipeline import Layers
 from epilake.plans.refresh import clustered, raw_fingerprint, refresh_all_layers, resume_refresh
 from epilake.plans.serving import PANELS, served_layers
@@ -244,6 +244,12 @@ def pivot_trends(spark: SparkSession, raw_dir: str, measure: str = "new_cases_7d
     return A.pivot_series(served_layers(spark, raw_dir).trend, measure, codes=codes, names=names)
 
 
+def monthly_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly cases, deaths and coverage of the world, regions, subregions and locations."""
+    L = served_layers(spark, raw_dir)
+    return situation.monthly_report(L.fact, L.enriched)
+
+
 def factor_correlations(spark: SparkSession, raw_dir: str, region: str | None = None) -> DataFrame:
     """How infection and death rates go with coverage, age, wealth and health care."""
     L = served_layers(spark, raw_dir)
@@ -281,6 +287,12 @@ def layer_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return accounting.reconcile_layers(Layers(spark, raw_dir).daily_raws(), panels, L.fact)
 
 
+def recovered_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Location codes of case rows that arrived without one, and the days they would restore."""
+    L = Layers(spark, raw_dir)
+    return accounting.recover_codes(L.raw(T.CASES), L.feed_flat, served_layers(spark, raw_dir).cases)
+
+
 # Monitoring -----------------------------------------------------------------------------
 
 def continent_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -441,6 +453,11 @@ def testing_positivity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.testing_positivity_weekly(served_layers(spark, raw_dir).fact)
 
 
+def policy_effect(spark: SparkSession, raw_dir: str, span: int = 4) -> DataFrame:
+    """How fast infections spread in the weeks around changes of each policy measure."""
+    return policy.policy_effect(Layers(spark, raw_dir).policy_latest, reproduction(spark, raw_dir), span)
+
+
 def policy_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days each location changed a policy level, per measure, with the level before."""
     return policy.change_points(Layers(spark, raw_dir).policy_latest)
