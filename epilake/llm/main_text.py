@@ -8,8 +8,8 @@ the template, and its branch is removed from each page.
 
 Elements that say what they are need no statistics: menus, page headers and footers,
 sidebars, forms, adverts, notices, scripts and comments are removed by name.  Where a page
-marks its article, only that is read, and nothing in it is judged by repetition, because
-a site may publish one text twice.
+marks its article, only that is read, without the parts of it that belong to the template.
+An article that would lose all its text is kept whole: a site may publish one text twice.
 """
 
 from __future__ import annotations
@@ -149,8 +149,8 @@ class PageReader:
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """Blocks of the article, one a line; ``template`` holds nodes to leave out."""
     blocks = PageReader(html).blocks
-    if any(kind == MARKED for *_, kind in blocks):
-        return "\n".join(text for _, text, kind in blocks if kind == MARKED)
+    if article := [(node, text) for node, text, kind in blocks if kind == MARKED]:
+        return "\n".join([text for node, text in article if node not in template] or [text for _, text in article])
     # Some sites wrap the whole page in one form.
     wanted = KEPT if any(kind == KEPT for *_, kind in blocks) else FORM
     return "\n".join(text for node, text, kind in blocks if kind == wanted and node not in template)
@@ -175,7 +175,7 @@ def template_nodes(pages: DataFrame, least: float, least_pages: int) -> DataFram
             for site, html in zip(*(c.to_pylist() for c in batch.columns)):
                 own: dict[int, list[int]] = {}
                 for node, text, kind in PageReader(html).blocks:
-                    if kind in (KEPT, FORM):
+                    if kind != REMOVED:
                         own.setdefault(node, []).append(xxhash.xxh64_intdigest(text) >> 1)
                 if own:
                     sites.append(site)

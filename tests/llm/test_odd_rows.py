@@ -70,3 +70,12 @@ def test_vectors_that_take_no_part(spark):
     found = pivot_index.nearest(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 1), (2, 8), (3, 9)]
     assert pivot_index.nearest(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_template_parts_inside_the_article_are_removed(spark):
+    # Made-up pages: the teaser stands in every article, the text differs.
+    rows = [(i, "http://a.example/x", f"<article><p>Text {i}.</p><div class='more'>Read on here.</div></article>")
+            for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Text {i}." for i in range(12)}
