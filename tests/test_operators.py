@@ -244,3 +244,13 @@ def test_exact_quantiles_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert tuple(row) == ("a", 300_001, 75_000.0, 150_000.0, 225_000.0)
+
+
+def test_many_series_keep_the_whole_matrix(spark, monkeypatch):
+    from epilake.operators import analytics
+
+    rows = [(1, "b", 2.0), (1, "a", 1.0), (1, "a", 3.0), (2, "c", 5.0), (2, "a", None)]
+    trend = spark.createDataFrame(rows, "date int, country string, new_cases_7d double")
+    monkeypatch.setattr(analytics, "MOST_SERIES", 2)
+    found = [(r["date"], [tuple(e) for e in r["series"]]) for r in analytics.pivot_series(trend).collect()]
+    assert found == [(1, [("a", 2.0), ("b", 2.0)]), (2, [("c", 5.0)])]
