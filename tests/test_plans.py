@@ -202,3 +202,11 @@ def test_small_helpers(spark):
                                 "iso_code string, date string")
     kept = silver.filter_valid_keys(raw).collect()
     assert [(r.iso_code, str(r.date)) for r in kept] == [("X", "2021-01-01")]
+
+
+def test_only_the_tables_read_are_rebuilt(spark, tmp_path):
+    raw, root = str(tmp_path / "raw"), str(tmp_path / "served")
+    _raw_tables(spark, raw)
+    assert serving.served_layers(spark, raw, root).cases.count() > 0
+    assert Warehouse(spark, root).current_version("gold", "fact_daily") is None
+    assert Warehouse(spark, root).current_version("silver", "tests") is None
