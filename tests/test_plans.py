@@ -210,3 +210,19 @@ def test_only_the_tables_read_are_rebuilt(spark, tmp_path):
     assert serving.served_layers(spark, raw, root).cases.count() > 0
     assert Warehouse(spark, root).current_version("gold", "fact_daily") is None
     assert Warehouse(spark, root).current_version("silver", "tests") is None
+    # Raw rows are not copied for it.
+    assert Warehouse(spark, root).current_version("bronze", T.CASES) is None
+
+
+def test_bucket_writes_compute_their_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(f"C{i}", i) for i in range(200)], 2).map(count)
+    wh = Warehouse(spark, str(tmp_path / "buckets"))
+    assert wh.write_buckets(spark.createDataFrame(rows, "iso_code string, n long"), "silver", "x", "run", sort=("iso_code",)) == 200
+    assert computed.value == 200
+    assert wh.read_buckets("silver", "x").agg({"n": "sum"}).first()[0] == sum(range(200))
