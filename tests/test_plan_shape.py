@@ -9,7 +9,8 @@ import re
 from helpers import data_dir
 
 from epilake.operators import analytics as A
-from epilake.operators import profiling
+from epilake.operators import gold, profiling, series
+from epilake.plans import refresh
 from epilake.plans.pipeline import Layers
 
 
@@ -53,3 +54,17 @@ def test_profiles_stay_in_the_jvm(spark):
                profiling.profile_duplicates(raws)):
         p = plan(df)
         assert "EvalPython" not in p and "PythonRDD" not in p and "CartesianProduct" not in p
+
+
+def test_clustered_fact_takes_its_ranges_before_the_rolling_sums(spark):
+    L = Layers(spark, data_dir("sf0.01"))
+    fact = gold.build_daily_fact(L.cases, L.tests, L.hospital, L.vaccination, L.dim_country, in_ranges=True)
+    p = plan(refresh.clustered(in_ranges=True)(fact))
+    # The plan lists its last step first.
+    assert p.index("Window") < p.index("Exchange")
+    assert p.count("rangepartitioning") == 1
+
+
+def test_missing_counts_sort_each_order_of_days_once(spark):
+    cases = spark.createDataFrame([], "iso_code string, date date, total_cases long, new_cases long, total_deaths long, new_deaths long")
+    assert operators(plan(series.fill_missing_counts(cases.repartition("iso_code"))), "Sort") <= 3
