@@ -211,3 +211,16 @@ def test_read_country_json(spark, tmp_path):
     flat = silver.flatten_countries(df).collect()
     assert [(r.iso_code, r.capital, r.lon, r.currencies) for r in flat] == [("AAA", "X", 2.0, "AAD")]
     assert df.where(F.col("cca3").isNull()).count() == 1
+
+
+def test_cells_written_plainly_equal_those_of_the_xml_parser(spark):
+    cells = '<c r="A2" t="str"><v>ab </v></c><c r="AB2" s="3"><v>1.5</v></c><c r="AC2" t="b"><v>1</v></c>'
+    rows = spark.createDataFrame([
+        (1, f'<row r="2">{cells}</row>'),
+        (2, f'<row r="2"><!-- made up -->{cells}</row>'),
+        (3, '<row r="2"><c r="B2" t="str"><v>a &amp; b</v></c><c t="inlineStr"><is><t>x</t></is></c></row>'),
+        (4, '<row r="2"/>')], "id int, row string")
+    found = {r.id: (r.places, [tuple(c) for c in r.cells]) for r in workbooks.with_cells(rows).collect()}
+    assert found[1] == found[2] == ([0, 27, 28], [("ab ", None), (None, 1.5), (None, 1.0)])
+    assert found[3] == ([1, 2], [("a & b", None), ("x", None)])
+    assert found[4] == ([], [])
