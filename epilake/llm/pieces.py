@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from epilake.llm.common import ID_BYTES, WordMemory, as_bytes, text_or_empty
 
 MARK = "▁"  # stands for a space
 LONGEST = 16  # characters of the longest piece
+SLICE_ROWS = 50  # documents of a column that are taken apart or put together at once
 START = (0, 0)
 
 
@@ -40,6 +42,11 @@ class PieceEncoder(WordMemory):
         self.model = SentencePieceProcessor(model_file=path)
         self.follows = functools.lru_cache(1 << 17)(lambda a, b: self.merge(a + b) == [a, b])
 
+    def forget(self) -> None:
+        """Drop what was remembered of a task's texts; a worker that waits or decodes needs none of it."""
+        self.known = {}
+        self.follows.cache_clear()
+
     # Tasks that only encode whole texts or only decode need one of these tables or none.
     @functools.cached_property
     def rank(self) -> dict[str, float]:
@@ -48,9 +55,9 @@ class PieceEncoder(WordMemory):
                 if not (self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i))}
 
     @functools.cached_property
-    def spelled(self) -> list[bytes]:
+    def spelled(self) -> pa.Array:
         """What every piece stands for."""
-        return [self._bytes(i) for i in range(self.model.vocab_size())]
+        return pa.array([self._bytes(i) for i in range(self.model.vocab_size())], pa.binary())
 
     def _bytes(self, piece: int) -> bytes:
         """What a piece stands for."""
@@ -59,9 +66,16 @@ class PieceEncoder(WordMemory):
         text = self.model.id_to_piece(piece)
         return bytes([int(text[3:5], 16)]) if self.model.is_byte(piece) else text.replace(MARK, " ").encode()
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a whole sequence; encoding puts one space in front of it."""
-        return b"".join(map(self.spelled.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of whole sequences; encoding puts one space in front of each."""
+        first, end = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+        spelled = pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), self.spelled.take(ids.values.slice(first, end - first)))
+        texts = pc.binary_join(spelled, b"")
+        texts = pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # some ids are bytes that make no whole character
+            return pa.array([None if text is None else text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = self.model.encode(words, num_threads=1)
@@ -129,6 +143,11 @@ class PieceEncoder(WordMemory):
         return ids[len(self.model.encode("\n" + before.replace(MARK, " "))) - 2:] if before else ids
 
 
+def slices(column: pa.Array) -> Iterator[pa.Array]:
+    """A column in short parts, so that a task copies few texts at a time."""
+    return (column.slice(at, SLICE_ROWS) for at in range(0, len(column), SLICE_ROWS))
+
+
 @functools.lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
@@ -169,6 +188,7 @@ def _giants(rows: DataFrame, path: str, chunk: int) -> DataFrame:
                      zip(*(c.to_pylist() for c in (text, first, own, is_last)))]
             yield pa.array([[{k: {"back": s[0], "ahead": s[1]} for k, s in zip(("before", "after"), step)} for step in m]
                             for m in found], pa.list_(pa.struct([("before", pair), ("after", pair)])))
+        piece_encoder(path).forget()
 
     def combine(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
@@ -203,9 +223,10 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     @F.arrow_udf("array<int>")
     def whole(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            packed = [piece_encoder(model_path).encode_text(t) for t in as_bytes(column)]
+            packed = [piece_encoder(model_path).encode_text(t) for part in slices(column) for t in as_bytes(part)]
             offsets = np.cumsum([0, *(len(p) // ID_BYTES for p in packed)])
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        piece_encoder(model_path).forget()
 
     is_giant = F.length("text") > chunk
     giants = rows.where(is_giant).withColumn("digest", F.xxhash64("text"))
@@ -218,6 +239,5 @@ def decode_pieces(ids_col: str, model_path: str):
     @F.arrow_udf("string")
     def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            decode = piece_encoder(model_path).decode
-            yield pa.array((decode(ids.as_py() or []) for ids in column), pa.string())
+            yield pa.concat_arrays([pa.array([], pa.string()), *map(piece_encoder(model_path).decode, slices(column))])
     return text(ids_col)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +80,14 @@ def test_template_parts_inside_the_article_are_removed(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
     assert found == {i: f"Text {i}." for i in range(12)}
+
+
+def test_pieces_are_spelled_out_column_by_column():
+    encoder = pieces.piece_encoder(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    texts = ["left out", "a b", " two  spaces ", "", "日本 \U0001f9ea", "line\nfeed"]
+    ids = [encoder.model.encode(text) for text in texts]
+    column = pa.array([*ids, None], pa.list_(pa.int32()))
+    assert encoder.decode(column.slice(1)).to_pylist() == [*texts[1:], ""]
+    # Made up: the last byte of a character is missing.
+    byte = next(i for i in range(encoder.model.vocab_size()) if encoder.model.id_to_piece(i) == "<0xE6>")
+    assert encoder.decode(pa.array([ids[1], [*ids[1], byte]])).to_pylist() == ["a b", "a b\ufffd"]
