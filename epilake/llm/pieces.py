@@ -43,9 +43,10 @@ class PieceEncoder(WordMemory):
         self.follows = functools.lru_cache(1 << 17)(lambda a, b: self.merge(a + b) == [a, b])
 
     def forget(self) -> None:
-        """Drop what was remembered of a task's texts; a worker that waits or decodes needs none of it."""
+        """Drop what was remembered of a task's texts and give the memory back, as a waiting worker needs none of it."""
         self.known = {}
         self.follows.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     # Tasks that only encode whole texts or only decode need one of these tables or none.
     @functools.cached_property
@@ -240,4 +241,5 @@ def decode_pieces(ids_col: str, model_path: str):
     def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield pa.concat_arrays([pa.array([], pa.string()), *map(piece_encoder(model_path).decode, slices(column))])
+        piece_encoder(model_path).forget()
     return text(ids_col)
