@@ -7,6 +7,7 @@ import io
 import re
 
 from helpers import data_dir
+from pyspark.sql import functions as F
 
 from epilake.operators import analytics as A
 from epilake.operators import gold, profiling, series
@@ -68,3 +69,13 @@ def test_clustered_fact_takes_its_ranges_before_the_rolling_sums(spark):
 def test_missing_counts_sort_each_order_of_days_once(spark):
     cases = spark.createDataFrame([], "iso_code string, date date, total_cases long, new_cases long, total_deaths long, new_deaths long")
     assert operators(plan(series.fill_missing_counts(cases.repartition("iso_code"))), "Sort") <= 3
+
+
+def test_rates_leave_the_generated_code_small_enough_to_be_compiled(spark):
+    names = ["new_cases", "new_deaths", "new_vaccinations", "people_vaccinated", "people_fully_vaccinated", "total_boosters"]
+    rates = gold.add_rates(spark.range(1).select("id", *[(F.col("id") + i).alias(n) for i, n in enumerate([*names, "population"])]))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        rates.explain("codegen")
+    # The JVM interprets a method of more than 8,000 bytes, however often it runs.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue()))) < 8000
